@@ -34,15 +34,17 @@ BATCH_ORDER = "batch"
 DEFAULT_BATCH_SIZE = 500
 
 
-def pending_events(events: DataFrame, after: int, types: tuple[str, ...] = C.KNOWN_TYPES,
+def pending_events(events: DataFrame, after: int | None, types: tuple[str, ...] = C.KNOWN_TYPES,
                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed events of ``types`` above position ``after``, with their ``reason``.
+    """Parsed events of ``types`` above position ``after`` (all when None), with ``reason``.
 
     Both predicates are literals on envelope columns, so they reach the Parquet
     scan.  Redelivered copies are *not* removed here: update folds are idempotent,
     and inserts are deduplicated by position where rows are made.
     """
-    scoped = events.where((F.col("position") > F.lit(after)) & F.col("type").isin(list(types)))
+    scoped = events.where(F.col("type").isin(list(types)))
+    if after is not None:
+        scoped = scoped.where(F.col("position") > F.lit(after))
     return with_reason(parse_payloads(scoped, keep=keep), types)
 
 
