@@ -112,3 +112,15 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
     return spark.table(name)
+
+
+def swap_table_location(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point a catalog table at a newly written folder, replacing it under the same name.
+
+    Parquet folders cannot be updated in place safely, so a new state is written
+    to a new folder and the name is re-pointed in one catalog operation; readers
+    see either the old or the new state.  Old files are left for retention.
+    """
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
