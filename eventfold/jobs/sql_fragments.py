@@ -80,56 +80,57 @@ pending AS (
 )"""
 
 
-def post_table_cte(types: str = KNOWN_TYPES_SQL, applies: str = "u.{col}_pos > r.created_position") -> str:
-    """CTEs ``post_rows`` and ``post_table``: the projected post table for ``types``."""
+def post_table_cte(types: str = KNOWN_TYPES_SQL, applies: str = "u.{col}_pos > r.created_position",
+                   src: str = "pending", name: str = "post_table") -> str:
+    """CTEs ending in ``name``: the projected post table for ``types`` from events in ``src``."""
     def latest(col: str, event_types: str, value: str) -> str:
-        return (f"{col}_latest AS (SELECT post_id, arg_max_null({value}, position) AS {col}_val, "
-                f"max(position) AS {col}_pos FROM pending WHERE type IN ({event_types}) AND type IN ({types}) "
+        return (f"{name}_{col} AS (SELECT post_id, arg_max_null({value}, position) AS val, "
+                f"max(position) AS pos FROM {src} WHERE type IN ({event_types}) AND type IN ({types}) "
                 f"GROUP BY post_id)")
 
     def pick(col: str) -> str:
-        cond = applies.format(col=col).replace("u.", f"{col}_latest.")
-        return f"CASE WHEN {cond} THEN {col}_latest.{col}_val ELSE r.{col} END AS {col}"
+        cond = applies.format(col=col).replace(f"u.{col}_pos", f"{name}_{col}.pos")
+        return f"CASE WHEN {cond} THEN {name}_{col}.val ELSE r.{col} END AS {col}"
 
+    joins = "\n".join(f"  LEFT JOIN {name}_{c} ON {name}_{c}.post_id = r.post_id"
+                      for c in ("description", "status", "publish_at", "deleted_at"))
     return f"""
-post_rows AS (
+{name}_rows AS (
   SELECT post_id, created_position, account_id, status, share_of, created_at, description, publish_at, deleted_at
   FROM post_snapshot
   UNION ALL
   SELECT post_id, position, account_id, status, share_of, created_at, NULL, NULL, NULL
-  FROM pending WHERE type IN ('post_created', 'post_share_created') AND type IN ({types})
+  FROM {src} WHERE type IN ('post_created', 'post_share_created') AND type IN ({types})
 ),
 {latest('description', "'post_description_edited'", "translate(description, '''\\', '^^')")},
 {latest('status', "'post_status_changed_to_publish', 'post_status_changed_to_draft'", "status")},
 {latest('publish_at', "'publish_time_edited'", "publish_time")},
 {latest('deleted_at', "'post_deleted'", "created_at")},
-post_table AS (
+{name} AS (
   SELECT r.post_id, r.created_position, r.account_id, r.share_of, r.created_at,
     {pick('description')}, {pick('status')}, {pick('publish_at')}, {pick('deleted_at')}
-  FROM post_rows r
-  LEFT JOIN description_latest USING (post_id)
-  LEFT JOIN status_latest USING (post_id)
-  LEFT JOIN publish_at_latest USING (post_id)
-  LEFT JOIN deleted_at_latest USING (post_id)
+  FROM {name}_rows r
+{joins}
 )"""
 
 
-def post_tag_table_cte(types: str = KNOWN_TYPES_SQL, applies: str = "d.pos > r.created_position") -> str:
-    """CTE ``post_tag_table``: the projected link table."""
+def post_tag_table_cte(types: str = KNOWN_TYPES_SQL, applies: str = "d.pos > r.created_position",
+                       src: str = "pending", name: str = "post_tag_table") -> str:
+    """CTEs ending in ``name``: the projected link table from events in ``src``."""
     return f"""
-link_rows AS (
+{name}_rows AS (
   SELECT post_id, tag_id, created_position, deleted_at FROM post_tag_snapshot
   UNION ALL
-  SELECT post_id, tag_id, position, NULL FROM pending WHERE type = 'tag_associated' AND type IN ({types})
+  SELECT post_id, tag_id, position, NULL FROM {src} WHERE type = 'tag_associated' AND type IN ({types})
 ),
-removals AS (
+{name}_removals AS (
   SELECT post_id, tag_id, arg_max_null(created_at, position) AS val, max(position) AS pos
-  FROM pending WHERE type = 'tag_dissociated' AND type IN ({types}) GROUP BY post_id, tag_id
+  FROM {src} WHERE type = 'tag_dissociated' AND type IN ({types}) GROUP BY post_id, tag_id
 ),
-post_tag_table AS (
+{name} AS (
   SELECT r.post_id, r.tag_id, r.created_position,
     CASE WHEN {applies} THEN d.val ELSE r.deleted_at END AS deleted_at
-  FROM link_rows r LEFT JOIN removals d ON r.post_id = d.post_id AND r.tag_id = d.tag_id
+  FROM {name}_rows r LEFT JOIN {name}_removals d ON r.post_id = d.post_id AND r.tag_id = d.tag_id
 )"""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventfold.session import use_utc
 from eventfold.sources.envelope import read_events
@@ -41,3 +42,14 @@ class TableSet:
     @cached_property
     def last_position(self) -> int:
         return last_position(self.checkpoint)
+
+    @cached_property
+    def max_position(self) -> int:
+        """Highest landed position (the checkpoint position when the log is empty)."""
+        value = self.events.agg(F.max("position")).first()[0]
+        return self.last_position if value is None else int(value)
+
+    @property
+    def midpoint(self) -> int:
+        """A position halfway between the checkpoint and the newest event."""
+        return self.last_position + (self.max_position - self.last_position) // 2

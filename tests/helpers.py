@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("post_events", "post_snapshot", "post_tag_snapshot", "projection_checkpoint")
@@ -26,10 +28,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo") and hasattr(v, "isoformat") and not isinstance(v, str):
         ts = pd.Timestamp(v)
         if ts is pd.NaT:
@@ -39,8 +43,8 @@ def _norm_value(v):
         return ts.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm_value(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm_value(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if hasattr(v, "item"):
         return v.item()
     return v
