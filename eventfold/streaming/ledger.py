@@ -1,0 +1,79 @@
+"""Table-backed state for micro-batch jobs, with per-attempt folders and a commit log.
+
+``foreachBatch`` may run a micro-batch more than once (after a failure).  Every
+attempt writes into its own folders ``<table>/batch=<id>/attempt=<uuid>`` and the
+batch becomes visible only when a row (batch, attempt) is appended to the commit
+log.  Readers semi-join each table with the commit log, so partial attempts are
+never read and nothing is ever overwritten or deleted.  A batch already in the
+commit log is skipped when it is delivered again.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = "_commits"
+INIT_BATCH = -1
+PARTITION_FIELDS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+COMMIT_SCHEMA = T.StructType(PARTITION_FIELDS)
+
+
+class Ledger:
+    """Committed micro-batch outputs under one state folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, table: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch={batch}/attempt={attempt}"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
+        except Exception as exc:  # no commit yet: the folder does not exist
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            raise
+
+    def last_batch(self, before: int | None = None) -> tuple[int, str] | None:
+        """The newest committed (batch, attempt), optionally below ``before``."""
+        commits = self.commits()
+        if before is not None:
+            commits = commits.where(F.col("batch") < before)
+        row = commits.orderBy(F.desc("batch")).select("batch", "attempt").limit(1).collect()
+        return (int(row[0][0]), row[0][1]) if row else None
+
+    def is_committed(self, batch: int) -> bool:
+        return bool(self.commits().where(F.col("batch") == batch).limit(1).collect())
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def write(self, df: DataFrame, table: str, batch: int, attempt: str) -> str:
+        path = self.path(table, batch, attempt)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, batch: int, attempt: str) -> None:
+        row = self.spark.createDataFrame([(batch, attempt)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+
+    def read_all(self, table: str, schema: T.StructType, extra: tuple[int, str] | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+        """Union of every committed batch of an append-only table (plus one pending attempt)."""
+        full = T.StructType(list(schema.fields) + PARTITION_FIELDS)
+        data = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
+        visible = self.commits()
+        if extra is not None:
+            visible = visible.unionByName(self.spark.createDataFrame([extra], COMMIT_SCHEMA))
+        data = data.join(visible, ["batch", "attempt"], "left_semi").drop("attempt")
+        return data if keep_batch else data.drop("batch")
+
+    def read_version(self, table: str, schema: T.StructType, batch: int, attempt: str) -> DataFrame:
+        """One batch's full copy of a versioned table."""
+        return self.spark.read.schema(schema).parquet(self.path(table, batch, attempt))
