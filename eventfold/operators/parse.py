@@ -26,9 +26,12 @@ def parse_payloads(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     internal flags ``_utf8`` (payload decoded) and ``_malformed`` (non-empty text
     that is not one JSON object).
     """
-    text = decode_payload("data")
-    staged = events.select(*keep, "position", "type", text.alias("_text"))
-    staged = staged.select("*", payload_struct("_text").alias("_json"))
+    staged = events.select(*keep, "position", "type", decode_payload("data").alias("_text"))
+    # Produce the parsed struct from a one-row generator: filters on fields read from
+    # it (validation) cannot be pushed below a generator, so each payload is parsed
+    # once instead of again inside every pushed-down predicate.
+    parsed = F.struct(F.col("_text"), payload_struct("_text").alias("_json"))
+    staged = staged.select(*keep, "position", "type", F.inline(F.array(parsed)))
 
     def field(name: str):
         value = F.col("_json.data").getField(name)
