@@ -131,6 +131,31 @@ def union_post_inserts(events: DataFrame) -> DataFrame:
     return insert_rows(events, C.POST_INSERT_TYPES, POST_SCHEMA).select(*cols)
 
 
+def fold_posts(posts: DataFrame, valid: DataFrame, types: tuple[str, ...] = C.KNOWN_TYPES,
+               order: str = LOG_ORDER, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Stored rows plus inserted rows, with accepted parsed events folded in."""
+    groups = C.restrict_groups(C.POST_UPDATE_GROUPS, types)
+    valid = valid.where(F.col("type").isin(list(types)))
+    rows = conform(posts, POST_SCHEMA).unionByName(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA))
+    if not groups:
+        return rows
+    latest = latest_updates(valid, groups, ["post_id"])
+    return apply_updates(rows, latest, groups, ["post_id"], POST_COLUMNS, order, batch_size)
+
+
+def fold_links(links: DataFrame, valid: DataFrame, types: tuple[str, ...] = C.KNOWN_TYPES,
+               order: str = LOG_ORDER, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Stored links plus one per tag addition, with accepted removals folded in."""
+    tag_types = tuple(t for t in types if t in C.TAG_TYPES)
+    groups = C.restrict_groups(C.LINK_UPDATE_GROUPS, tag_types)
+    valid = valid.where(F.col("type").isin(list(tag_types)))
+    rows = conform(links, POST_TAG_SCHEMA).unionByName(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA))
+    if not groups:
+        return rows
+    latest = latest_updates(valid, groups, ["post_id", "tag_id"])
+    return apply_updates(rows, latest, groups, ["post_id", "tag_id"], POST_TAG_COLUMNS, order, batch_size)
+
+
 def project_posts(posts: DataFrame, events: DataFrame, after: int, types: tuple[str, ...] = C.KNOWN_TYPES,
                   order: str = LOG_ORDER, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Current post table: stored rows plus inserted rows, with pending updates folded in.
@@ -138,13 +163,7 @@ def project_posts(posts: DataFrame, events: DataFrame, after: int, types: tuple[
     ``events`` are raw envelopes; only accepted events of ``types`` above ``after``
     take part.  Rows are never removed; a repeated create adds another row.
     """
-    valid = accepted(pending_events(events, after, types))
-    groups = C.restrict_groups(C.POST_UPDATE_GROUPS, types)
-    rows = conform(posts, POST_SCHEMA).unionByName(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA))
-    if not groups:
-        return rows
-    latest = latest_updates(valid, groups, ["post_id"])
-    return apply_updates(rows, latest, groups, ["post_id"], POST_COLUMNS, order, batch_size)
+    return fold_posts(posts, accepted(pending_events(events, after, types)), types, order, batch_size)
 
 
 def project_post_tags(links: DataFrame, events: DataFrame, after: int, types: tuple[str, ...] = C.KNOWN_TYPES,
@@ -155,13 +174,7 @@ def project_post_tags(links: DataFrame, events: DataFrame, after: int, types: tu
     to; rows with a NULL part in the key never match; removals never drop rows.
     """
     tag_types = tuple(t for t in types if t in C.TAG_TYPES)
-    valid = accepted(pending_events(events, after, tag_types))
-    groups = C.restrict_groups(C.LINK_UPDATE_GROUPS, tag_types)
-    rows = conform(links, POST_TAG_SCHEMA).unionByName(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA))
-    if not groups:
-        return rows
-    latest = latest_updates(valid, groups, ["post_id", "tag_id"])
-    return apply_updates(rows, latest, groups, ["post_id", "tag_id"], POST_TAG_COLUMNS, order, batch_size)
+    return fold_links(links, accepted(pending_events(events, after, tag_types)), types, order, batch_size)
 
 
 def update_only(posts: DataFrame, events: DataFrame, after: int, types: tuple[str, ...]) -> DataFrame:

@@ -51,12 +51,23 @@ class Ledger:
     def is_committed(self, batch: int) -> bool:
         return bool(self.commits().where(F.col("batch") == batch).limit(1).collect())
 
+    def position_of(self, batch: int) -> tuple[bool, tuple[int, str] | None]:
+        """Whether ``batch`` is committed, and the newest committed batch before it (one read)."""
+        rows = (self.commits().where(F.col("batch") <= batch).orderBy(F.desc("batch"))
+                .select("batch", "attempt").limit(2).collect())
+        if rows and int(rows[0][0]) == batch:
+            return True, (int(rows[1][0]), rows[1][1]) if len(rows) > 1 else None
+        return False, (int(rows[0][0]), rows[0][1]) if rows else None
+
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
-    def write(self, df: DataFrame, table: str, batch: int, attempt: str) -> str:
+    def write(self, df: DataFrame, table: str, batch: int, attempt: str, partition_by: str | None = None) -> str:
         path = self.path(table, batch, attempt)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path
 
     def commit(self, batch: int, attempt: str) -> None:

@@ -41,7 +41,8 @@ from eventfold.sources.envelope import stream_events
 from eventfold.sources.tables import POST_COLUMNS, POST_SCHEMA, POST_TAG_COLUMNS, POST_TAG_SCHEMA, conform
 from eventfold.streaming.ledger import INIT_BATCH, Ledger
 
-ROWS, LINKS, SEEN, REJECTS = "rows", "links", "seen", "rejects"
+FACTS = "facts"
+ROWS, LINKS, SEEN, REJECTS = "post_row", "link_row", "seen", "reject"
 LATEST, UNLINKS, POST, POST_TAG = "latest", "unlinks", "post", "post_tag"
 DOCS, DOC_CHANGES, CHANGES, HOURLY = "docs", "doc_changes", "changes", "hourly"
 INIT_ATTEMPT = "init"
@@ -52,6 +53,13 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("type", T.StringType()), T.StructField("data", T.BinaryType()),
     T.StructField("reason", T.StringType())])
 CHANGE_SCHEMA = T.StructType(list(POST_SCHEMA.fields) + [T.StructField("_change_type", T.StringType())])
+# The append-only facts of a micro-batch, one folder per kind: positions recorded,
+# rejected events, inserted post rows and inserted link rows.
+FACT_SCHEMA = T.StructType(
+    [T.StructField("position", T.LongType()), T.StructField("event_id", T.StringType()),
+     T.StructField("type", T.StringType()), T.StructField("data", T.BinaryType()),
+     T.StructField("reason", T.StringType())]
+    + list(POST_SCHEMA.fields) + [T.StructField("tag_id", T.StringType()), T.StructField("kind", T.StringType())])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("type", T.StringType()),
     T.StructField("events", T.LongType())])
@@ -104,11 +112,11 @@ class StreamingProjection:
         """Batch -1: the stored snapshot tables and empty state."""
         b, a, L = INIT_BATCH, INIT_ATTEMPT, self.ledger
         empty = self.spark.createDataFrame
-        L.write(empty([], SEEN_SCHEMA), SEEN, b, a)
-        L.write(empty([], REJECT_SCHEMA), REJECTS, b, a)
+        facts = [empty([], FACT_SCHEMA)]
+        if self.outputs.project:
+            facts += [_fact(conform(posts, POST_SCHEMA), ROWS), _fact(conform(links, POST_TAG_SCHEMA), LINKS)]
+        L.write(_union(facts), FACTS, b, a, partition_by="kind")
         if self.outputs.project:
-            L.write(conform(posts, POST_SCHEMA), ROWS, b, a)
-            L.write(conform(links, POST_TAG_SCHEMA), LINKS, b, a)
             L.write(empty([], self.latest_schema), LATEST, b, a)
             L.write(empty([], self.unlinks_schema), UNLINKS, b, a)
             L.write(conform(posts, POST_SCHEMA), POST, b, a)
@@ -124,15 +132,21 @@ class StreamingProjection:
         batch, attempt = self.ledger.last_batch()
         return self.ledger.read_version(table, schema, batch, attempt)
 
+    def facts(self, kind: str, schema: T.StructType, extra: tuple[int, str] | None = None) -> DataFrame:
+        """Every committed fact of one kind (plus those of one pending attempt)."""
+        rows = self.ledger.read_all(FACTS, FACT_SCHEMA, extra=extra).where(F.col("kind") == kind)
+        return rows.select(*schema.fieldNames())
+
     def rejects(self) -> DataFrame:
-        return self.ledger.read_all(REJECTS, REJECT_SCHEMA)
+        return self.facts(REJECTS, REJECT_SCHEMA)
 
     # -- one micro-batch ---------------------------------------------------------------------
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         L = self.ledger
-        if L.is_committed(batch_id):
+        committed, previous = L.position_of(batch_id)
+        if committed:
             return
-        prev_batch, prev_attempt = L.last_batch(before=batch_id)
+        prev_batch, prev_attempt = previous
         attempt = L.new_attempt()
         envelopes = batch_df
         if self.after is not None:
@@ -175,26 +189,29 @@ class StreamingProjection:
 
     def _apply(self, envelopes, bounds, batch_id, attempt, prev_batch, prev_attempt) -> None:
         L, spark = self.ledger, self.spark
-        seen = (L.read_all(SEEN, SEEN_SCHEMA)
+        seen = (self.facts(SEEN, SEEN_SCHEMA)
                 .where(F.col("position").between(F.lit(bounds[0]), F.lit(bounds[1]))))
         fresh = drop_redelivered(envelopes).join(seen, "position", "left_anti").persist()
         try:
-            L.write(fresh.select("position"), SEEN, batch_id, attempt)
             known = fresh.where(F.col("type").isin(list(self.types)))
             parsed = with_reason(parse_payloads(known, keep=("event_id", "data")), self.types).persist()
             try:
-                self._write_batch(parsed, batch_id, attempt, prev_batch, prev_attempt)
+                self._write_batch(fresh, parsed, batch_id, attempt, prev_batch, prev_attempt)
             finally:
                 parsed.unpersist()
         finally:
             fresh.unpersist()
         L.commit(batch_id, attempt)
 
-    def _write_batch(self, parsed, batch_id, attempt, prev_batch, prev_attempt) -> None:
+    def _write_batch(self, fresh, parsed, batch_id, attempt, prev_batch, prev_attempt) -> None:
         L = self.ledger
-        L.write(parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()),
-                REJECTS, batch_id, attempt)
         valid = parsed.where(F.col("reason").isNull()).drop("data", "event_id")
+        facts = [_fact(fresh.select("position"), SEEN),
+                 _fact(parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), REJECTS)]
+        if self.outputs.project:
+            facts += [_fact(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA), ROWS),
+                      _fact(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA), LINKS)]
+        L.write(_union(facts), FACTS, batch_id, attempt, partition_by="kind")
         if self.outputs.hourly:
             previous = L.read_version(HOURLY, HOURLY_SCHEMA, prev_batch, prev_attempt)
             L.write(add_hourly_counts(previous, valid), HOURLY, batch_id, attempt)
@@ -203,8 +220,6 @@ class StreamingProjection:
 
     def _project(self, valid, batch_id, attempt, prev_batch, prev_attempt) -> None:
         L = self.ledger
-        L.write(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA), ROWS, batch_id, attempt)
-        L.write(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA), LINKS, batch_id, attempt)
 
         latest = L.read_version(LATEST, self.latest_schema, prev_batch, prev_attempt)
         if self.post_groups:
@@ -219,8 +234,8 @@ class StreamingProjection:
 
         latest = L.read_version(LATEST, self.latest_schema, batch_id, attempt)
         unlinks = L.read_version(UNLINKS, self.unlinks_schema, batch_id, attempt)
-        rows = L.read_all(ROWS, POST_SCHEMA, extra=(batch_id, attempt))
-        links = L.read_all(LINKS, POST_TAG_SCHEMA, extra=(batch_id, attempt))
+        rows = self.facts(ROWS, POST_SCHEMA, extra=(batch_id, attempt))
+        links = self.facts(LINKS, POST_TAG_SCHEMA, extra=(batch_id, attempt))
         posts = apply_updates(rows, latest, self.post_groups, ["post_id"], POST_COLUMNS)
         post_tags = apply_updates(links, unlinks, self.link_groups, ["post_id", "tag_id"], POST_TAG_COLUMNS)
         L.write(posts, POST, batch_id, attempt)
@@ -239,6 +254,17 @@ class StreamingProjection:
             L.write(D.document_changes(before, after), DOC_CHANGES, batch_id, attempt)
 
 
+def _fact(df: DataFrame, kind: str) -> DataFrame:
+    return conform(df.withColumn("kind", F.lit(kind)), FACT_SCHEMA)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row-level changes between two versions of the post table, keyed by created_position."""
     old = before.select("created_position", F.struct(*POST_COLUMNS).alias("old"))
