@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.session import use_utc
-from eventfold.sources.envelope import read_events
+from eventfold.sources.envelope import read_events, spread
 from eventfold.sources.tables import CHECKPOINT_SCHEMA, last_position, read_post_tags, read_posts, read_table
 
 
@@ -25,7 +25,7 @@ class TableSet:
 
     @property
     def events(self) -> DataFrame:
-        return read_events(self.spark, self.path("post_events"))
+        return spread(read_events(self.spark, self.path("post_events")))
 
     @property
     def posts(self) -> DataFrame:

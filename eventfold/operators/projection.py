@@ -113,16 +113,17 @@ def apply_updates(rows: DataFrame, latest: DataFrame, groups: tuple[C.UpdateGrou
     return joined.select(*out)
 
 
-def insert_rows(events: DataFrame, types: tuple[str, ...], schema) -> DataFrame:
+def insert_rows(events: DataFrame, types: tuple[str, ...], schema, unique: bool = False) -> DataFrame:
     """One table row per insert event of ``types``, redelivered copies removed.
 
     Copies of a position are identical, so ``dropDuplicates`` keeps any one;
-    ``created_position`` is the event's position.
+    ``created_position`` is the event's position.  ``unique`` says the events are
+    already one per position, which skips that shuffle.
     """
     inserts = events.where(F.col("type").isin(list(types))).withColumnRenamed("position", "created_position")
     fields = [f.name for f in schema.fields]
-    present = [c for c in inserts.columns if c in fields]
-    return conform(inserts.select(*present).dropDuplicates(["created_position"]), schema)
+    inserts = inserts.select(*[c for c in inserts.columns if c in fields])
+    return conform(inserts if unique else inserts.dropDuplicates(["created_position"]), schema)
 
 
 def union_post_inserts(events: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ from eventfold.operators.projection import (
     apply_updates, insert_rows, latest_updates, merge_latest)
 from eventfold.operators.quality import with_reason
 from eventfold.plans import documents as D
-from eventfold.sources.envelope import stream_events
+from eventfold.sources.envelope import spread, stream_events
 from eventfold.sources.tables import POST_COLUMNS, POST_SCHEMA, POST_TAG_COLUMNS, POST_TAG_SCHEMA, conform
 from eventfold.streaming.ledger import INIT_BATCH, Ledger
 
@@ -60,6 +60,11 @@ FACT_SCHEMA = T.StructType(
      T.StructField("type", T.StringType()), T.StructField("data", T.BinaryType()),
      T.StructField("reason", T.StringType())]
     + list(POST_SCHEMA.fields) + [T.StructField("tag_id", T.StringType()), T.StructField("kind", T.StringType())])
+DOCS_SCHEMA = T.StructType([
+    T.StructField("post_id", T.StringType()), T.StructField("account_id", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("share_of", T.StringType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("description", T.StringType()),
+    T.StructField("publish_at", T.TimestampType()), T.StructField("tags", T.ArrayType(T.StringType()))])
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("type", T.StringType()),
     T.StructField("events", T.LongType())])
@@ -148,7 +153,7 @@ class StreamingProjection:
             return
         prev_batch, prev_attempt = previous
         attempt = L.new_attempt()
-        envelopes = batch_df
+        envelopes = spread(batch_df)
         if self.after is not None:
             envelopes = envelopes.where(F.col("position") > F.lit(self.after))
         envelopes = envelopes.persist()
@@ -174,18 +179,10 @@ class StreamingProjection:
             tables += [(LATEST, self.latest_schema), (UNLINKS, self.unlinks_schema),
                        (POST, POST_SCHEMA), (POST_TAG, POST_TAG_SCHEMA)]
         if self.outputs.documents:
-            tables.append((DOCS, None))
+            tables.append((DOCS, DOCS_SCHEMA))
         if self.outputs.hourly:
             tables.append((HOURLY, HOURLY_SCHEMA))
-        return [(t, s if s is not None else self._docs_schema()) for t, s in tables]
-
-    def _docs_schema(self) -> T.StructType:
-        return T.StructType([
-            T.StructField("post_id", T.StringType()), T.StructField("account_id", T.StringType()),
-            T.StructField("status", T.StringType()), T.StructField("share_of", T.StringType()),
-            T.StructField("created_at", T.TimestampType()), T.StructField("description", T.StringType()),
-            T.StructField("publish_at", T.TimestampType()),
-            T.StructField("tags", T.ArrayType(T.StringType()))])
+        return tables
 
     def _apply(self, envelopes, bounds, batch_id, attempt, prev_batch, prev_attempt) -> None:
         L, spark = self.ledger, self.spark
@@ -209,8 +206,8 @@ class StreamingProjection:
         facts = [_fact(fresh.select("position"), SEEN),
                  _fact(parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), REJECTS)]
         if self.outputs.project:
-            facts += [_fact(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA), ROWS),
-                      _fact(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA), LINKS)]
+            facts += [_fact(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA, unique=True), ROWS),
+                      _fact(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA, unique=True), LINKS)]
         L.write(_union(facts), FACTS, batch_id, attempt, partition_by="kind")
         if self.outputs.hourly:
             previous = L.read_version(HOURLY, HOURLY_SCHEMA, prev_batch, prev_attempt)
@@ -249,8 +246,8 @@ class StreamingProjection:
         if self.outputs.documents:
             docs = D.search_documents(posts, post_tags)
             L.write(docs, DOCS, batch_id, attempt)
-            before = L.read_version(DOCS, self._docs_schema(), prev_batch, prev_attempt)
-            after = L.read_version(DOCS, self._docs_schema(), batch_id, attempt)
+            before = L.read_version(DOCS, DOCS_SCHEMA, prev_batch, prev_attempt)
+            after = L.read_version(DOCS, DOCS_SCHEMA, batch_id, attempt)
             L.write(D.document_changes(before, after), DOC_CHANGES, batch_id, attempt)
 
 
