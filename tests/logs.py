@@ -51,7 +51,10 @@ GOLDEN = [
 def envelope_rows(log=GOLDEN, landed=LANDED):
     rows = []
     for position, event_type, fields in log:
-        body = payload(**fields, created_at=iso(position)) if isinstance(fields, dict) else fields
+        if isinstance(fields, dict):
+            body = payload(**{"created_at": iso(position), **fields})
+        else:
+            body = fields
         rows.append((position, f"ev{position}", event_type, bytearray(body), landed))
     return rows
 
