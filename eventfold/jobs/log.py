@@ -15,7 +15,7 @@ from eventfold.plans import intake
 from eventfold.plans.history_table import ingest_event_history as ingest, read_history
 from eventfold.plans.replay import dead_letters
 from eventfold.session import scratch_dir
-from eventfold.sources.envelope import ENVELOPE_COLUMNS, envelope_project as project_envelope
+from eventfold.sources.envelope import envelope_project as project_envelope
 from eventfold.sources.envelope import event_batch_source as batch_source
 from eventfold.functions.payload import decode_payload as decode
 

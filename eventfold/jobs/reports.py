@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventfold.functions import catalog as C
 from eventfold.jobs.sql_fragments import PARSED_EVENTS_CTE, post_table_cte, post_tag_table_cte
 from eventfold.jobs.tableset import TableSet
 from eventfold.operators import projection as P
@@ -24,9 +22,18 @@ def _links(t: TableSet) -> DataFrame:
     return P.project_post_tags(t.links, t.events, t.last_position)
 
 
-def _pending_once(t: TableSet) -> DataFrame:
+def _valid(t: TableSet) -> DataFrame:
+    """Accepted pending events, parsed once and checkpointed for jobs that fold them more than once.
+
+    The checkpoint writes the parsed columns to the session's checkpoint
+    directory, so every branch reads them instead of parsing the log again.
+    """
+    parsed = P.accepted(P.pending_events(t.events, t.last_position))
+    return parsed.drop("_utf8", "_malformed", "created_at_text", "reason").checkpoint()
+
+
+def _pending_once(valid: DataFrame) -> DataFrame:
     """Accepted pending events, one row per position, without payload text."""
-    valid = P.accepted(P.pending_events(t.events, t.last_position))
     return valid.select("position", "type", "post_id", "tag_id").dropDuplicates(["position"])
 
 
@@ -44,7 +51,8 @@ def dangling_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_tag_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    return R.orphan_tag_links(_posts(t), _links(t))
+    valid = _valid(t)
+    return R.orphan_tag_links(P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
 
 
 def tag_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,21 +64,24 @@ def publish_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_active_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return R.top_active_posts(_pending_once(TableSet(spark, tables_dir)), k)
+    t = TableSet(spark, tables_dir)
+    return R.top_active_posts(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))), k)
 
 
 def post_change_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.post_change_timeline(_pending_once(TableSet(spark, tables_dir)))
+    t = TableSet(spark, tables_dir)
+    return R.post_change_timeline(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))))
 
 
 def updates_after_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    return R.updates_after_delete(_pending_once(t), t.posts)
+    return R.updates_after_delete(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))), t.posts)
 
 
 def update_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    return R.update_outcomes(_pending_once(t), _posts(t), _links(t))
+    valid = _valid(t)
+    return R.update_outcomes(_pending_once(valid), P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
 
 
 def validate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +90,8 @@ def validate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    return D.search_documents(_posts(t), _links(t))
+    valid = _valid(t)
+    return D.search_documents(P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
 
 
 def time_travel(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
@@ -116,11 +128,13 @@ def search_document_changes(spark: SparkSession, tables_dir: str, lo: int | None
     t = TableSet(spark, tables_dir)
     lo = t.midpoint if lo is None else lo
     hi = t.max_position if hi is None else hi
-    before = D.search_documents(H.time_travel(t.posts, t.events, t.last_position, lo),
-                                H.time_travel_links(t.links, t.events, t.last_position, lo))
-    after = D.search_documents(H.time_travel(t.posts, t.events, t.last_position, hi),
-                               H.time_travel_links(t.links, t.events, t.last_position, hi))
-    return D.document_changes(before, after)
+    valid = _valid(t)
+
+    def docs_at(p: int) -> DataFrame:
+        upto = valid.where(valid["position"] <= p)
+        return D.search_documents(P.fold_posts(t.posts, upto), P.fold_links(t.links, upto))
+
+    return D.document_changes(docs_at(lo), docs_at(hi))
 
 
 _BASE = f"WITH {PARSED_EVENTS_CTE},{post_table_cte()},{post_tag_table_cte()}"

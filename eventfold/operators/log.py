@@ -31,15 +31,6 @@ def drop_redelivered(events: DataFrame) -> DataFrame:
             .select(*ENVELOPE_COLUMNS))
 
 
-def skip_applied(events: DataFrame, applied_positions: DataFrame) -> DataFrame:
-    """Drop envelopes whose position is already in ``applied_positions`` (column position).
-
-    Only the history slice within the batch's position range is read when the
-    history is stored sorted or partitioned by position.
-    """
-    return events.join(applied_positions.select("position"), "position", "left_anti")
-
-
 def sized_micro_batches(events: DataFrame, n: int = 500) -> DataFrame:
     """Assign each distinct position to replay batch ``floor(position / n)``.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.functions import catalog as C
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -54,5 +53,3 @@ def landing_delay_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99),
     names = ["p" + str(x).split(".")[1].ljust(2, "0") for x in quantiles]
     return q.select("type", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
-
-TAG_ADDITION = C.TAG_ASSOCIATED

@@ -48,9 +48,6 @@ class Ledger:
         row = commits.orderBy(F.desc("batch")).select("batch", "attempt").limit(1).collect()
         return (int(row[0][0]), row[0][1]) if row else None
 
-    def is_committed(self, batch: int) -> bool:
-        return bool(self.commits().where(F.col("batch") == batch).limit(1).collect())
-
     def position_of(self, batch: int) -> tuple[bool, tuple[int, str] | None]:
         """Whether ``batch`` is committed, and the newest committed batch before it (one read)."""
         rows = (self.commits().where(F.col("batch") <= batch).orderBy(F.desc("batch"))
