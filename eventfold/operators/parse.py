@@ -44,7 +44,8 @@ def parse_payloads(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         created_text.alias("created_at_text"),
         field("publish_time").alias("publish_time_text"),
         F.col("_text").isNotNull().alias("_utf8"),
-        F.when(F.col("_json").getField(CORRUPT_FIELD).isNotNull(), ~is_json_object("_text"))
+        F.when(F.col("_json").getField(CORRUPT_FIELD).isNotNull()
+               | (F.col("_json").isNull() & (F.col("_text") != F.lit(""))), ~is_json_object("_text"))
          .otherwise(F.lit(False)).alias("_malformed"),
     )
     return (out

@@ -50,6 +50,8 @@ CASES = [
     ("post_created", b'[{"data": {"post_id": "p1"}}]', "malformed_json", None),
     ("post_created", b'{"post_id": "p1"}', "missing_key", None),
     ("post_created", b"", "missing_key", None),
+    ("post_created", b"   ", "malformed_json", None),
+    ("post_created", b"null", "malformed_json", None),
     ("tag_associated", b'{"data": {"post_id": "p1"}}', "missing_key", "p1"),
     ("post_description_edited", b'{"data": {"post_id": "p1", "description": null}}', "missing_value", "p1"),
     ("post_description_edited", b'{"data": {"post_id": "p1", "description": ""}}', None, "p1"),
