@@ -1,11 +1,16 @@
 """Table-backed state for micro-batch jobs, with per-attempt folders and a commit log.
 
 ``foreachBatch`` may run a micro-batch more than once (after a failure).  Every
-attempt writes into its own folders ``<table>/batch=<id>/attempt=<uuid>`` and the
+attempt writes into its own folders ``<table>/b<batch>_<attempt>`` and the
 batch becomes visible only when a row (batch, attempt) is appended to the commit
-log.  Readers semi-join each table with the commit log, so partial attempts are
+log.  Readers only open folders of committed attempts, so partial attempts are
 never read and nothing is ever overwritten or deleted.  A batch already in the
 commit log is skipped when it is delivered again.
+
+Append-only tables are compacted every few batches: all their committed rows are
+rewritten, sorted by position, into one base folder, and the commit row records
+it.  A reader opens the newest base plus the folders of later batches only, so
+the work per batch does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -17,9 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+BASE_SUFFIX = "_base"
 INIT_BATCH = -1
-PARTITION_FIELDS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-COMMIT_SCHEMA = T.StructType(PARTITION_FIELDS)
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
+    T.StructField("base", T.BooleanType())])
 
 
 class Ledger:
@@ -30,7 +37,7 @@ class Ledger:
         self.root = root.rstrip("/")
 
     def path(self, table: str, batch: int, attempt: str) -> str:
-        return f"{self.root}/{table}/batch={batch}/attempt={attempt}"
+        return f"{self.root}/{table}/b{batch}_{attempt}"
 
     def commits(self) -> DataFrame:
         try:
@@ -61,26 +68,63 @@ class Ledger:
 
     def write(self, df: DataFrame, table: str, batch: int, attempt: str, partition_by: str | None = None) -> str:
         path = self.path(table, batch, attempt)
+        df = df.coalesce(self.spark.sparkContext.defaultParallelism)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
         return path
 
-    def commit(self, batch: int, attempt: str) -> None:
-        row = self.spark.createDataFrame([(batch, attempt)], COMMIT_SCHEMA)
+    def commit(self, batch: int, attempt: str, base: bool = False) -> None:
+        row = self.spark.createDataFrame([(batch, attempt, base)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
+    def _live_commits(self, compacted: bool) -> list[tuple[int, str, bool]]:
+        """Committed batches; for a compacted table, from the newest base on (a short list)."""
+        commits = self.commits()
+        if compacted:
+            newest_base = commits.where(F.col("base")).select(F.max("batch")).scalar()
+            commits = commits.where(newest_base.isNull() | (F.col("batch") >= newest_base))
+        else:
+            commits = commits.withColumn("base", F.lit(False))
+        return [(int(b), a, bool(base)) for b, a, base in commits.orderBy("batch").collect()]
+
     def read_all(self, table: str, schema: T.StructType, extra: tuple[int, str] | None = None,
-                 keep_batch: bool = False) -> DataFrame:
-        """Union of every committed batch of an append-only table (plus one pending attempt)."""
-        full = T.StructType(list(schema.fields) + PARTITION_FIELDS)
-        data = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
-        visible = self.commits()
+                 keep_batch: bool = False, compacted: bool = False) -> DataFrame:
+        """Every committed row of an append-only table (plus one pending attempt).
+
+        For a table compacted with ``compact``, opens the newest base and the
+        folders of later batches by explicit path, so older folders are never
+        listed.  Every batch writes each append-only table it keeps, empty or not.
+        """
+        parts = []
+        for i, (batch, attempt, base) in enumerate(self._live_commits(compacted)):
+            if i == 0 and base:
+                parts.append((batch, self.path(table + BASE_SUFFIX, batch, attempt)))
+            else:
+                parts.append((batch, self.path(table, batch, attempt)))
         if extra is not None:
-            visible = visible.unionByName(self.spark.createDataFrame([extra], COMMIT_SCHEMA))
-        data = data.join(visible, ["batch", "attempt"], "left_semi").drop("attempt")
-        return data if keep_batch else data.drop("batch")
+            parts.append((extra[0], self.path(table, *extra)))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = None
+        for batch, path in parts:
+            frame = self.spark.read.schema(schema).parquet(path)
+            if keep_batch:
+                frame = frame.withColumn("batch", F.lit(batch).cast("long"))
+            out = frame if out is None else out.unionByName(frame)
+        return out
+
+    def compact(self, table: str, schema: T.StructType, batch: int, attempt: str, partition_by: str,
+                order_by: str) -> None:
+        """Rewrite every committed row of ``table`` up to this attempt into one base folder.
+
+        The batch must then be committed with ``base=True``.  Rows are sorted by
+        ``order_by`` within files, so range filters skip most row groups.
+        """
+        rows = self.read_all(table, schema, extra=(batch, attempt), compacted=True)
+        (rows.repartition(partition_by).sortWithinPartitions(order_by).write.mode("errorifexists")
+         .partitionBy(partition_by).parquet(self.path(table + BASE_SUFFIX, batch, attempt)))
 
     def read_version(self, table: str, schema: T.StructType, batch: int, attempt: str) -> DataFrame:
         """One batch's full copy of a versioned table."""

@@ -65,6 +65,7 @@ DOCS_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("share_of", T.StringType()),
     T.StructField("created_at", T.TimestampType()), T.StructField("description", T.StringType()),
     T.StructField("publish_at", T.TimestampType()), T.StructField("tags", T.ArrayType(T.StringType()))])
+DOC_CHANGE_SCHEMA = T.StructType([T.StructField("action", T.StringType())] + list(DOCS_SCHEMA.fields))
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("type", T.StringType()),
     T.StructField("events", T.LongType())])
@@ -99,8 +100,9 @@ class StreamingProjection:
     """A ``foreachBatch`` function projecting micro-batches onto table-backed state."""
 
     def __init__(self, spark: SparkSession, state_dir: str, posts: DataFrame, links: DataFrame, after: int | None,
-                 types: tuple[str, ...] = C.KNOWN_TYPES, outputs: Outputs | None = None):
+                 types: tuple[str, ...] = C.KNOWN_TYPES, outputs: Outputs | None = None, compact_every: int = 8):
         self.spark = spark
+        self.compact_every = compact_every
         self.ledger = Ledger(spark, state_dir)
         self.after = after
         self.types = types
@@ -126,8 +128,11 @@ class StreamingProjection:
             L.write(empty([], self.unlinks_schema), UNLINKS, b, a)
             L.write(conform(posts, POST_SCHEMA), POST, b, a)
             L.write(conform(links, POST_TAG_SCHEMA), POST_TAG, b, a)
+        if self.outputs.changes:
+            L.write(empty([], CHANGE_SCHEMA), CHANGES, b, a)
         if self.outputs.documents:
             L.write(D.search_documents(posts, links), DOCS, b, a)
+            L.write(empty([], DOC_CHANGE_SCHEMA), DOC_CHANGES, b, a)
         if self.outputs.hourly:
             L.write(empty([], HOURLY_SCHEMA), HOURLY, b, a)
         L.commit(b, a)
@@ -139,7 +144,7 @@ class StreamingProjection:
 
     def facts(self, kind: str, schema: T.StructType, extra: tuple[int, str] | None = None) -> DataFrame:
         """Every committed fact of one kind (plus those of one pending attempt)."""
-        rows = self.ledger.read_all(FACTS, FACT_SCHEMA, extra=extra).where(F.col("kind") == kind)
+        rows = self.ledger.read_all(FACTS, FACT_SCHEMA, extra=extra, compacted=True).where(F.col("kind") == kind)
         return rows.select(*schema.fieldNames())
 
     def rejects(self) -> DataFrame:
@@ -171,8 +176,18 @@ class StreamingProjection:
         L = self.ledger
         for table, schema in self._versioned():
             L.write(L.read_version(table, schema, prev_batch, prev_attempt), table, batch_id, attempt)
+        for table, schema in self._appended():
+            L.write(self.spark.createDataFrame([], schema), table, batch_id, attempt)
         L.commit(batch_id, attempt)
 
+    def _appended(self):
+        tables = [(FACTS, FACT_SCHEMA)]
+        if self.outputs.changes:
+            tables.append((CHANGES, CHANGE_SCHEMA))
+        if self.outputs.documents:
+            tables.append((DOC_CHANGES, DOC_CHANGE_SCHEMA))
+        return tables
+
     def _versioned(self):
         tables = []
         if self.outputs.project:
@@ -198,7 +213,10 @@ class StreamingProjection:
                 parsed.unpersist()
         finally:
             fresh.unpersist()
-        L.commit(batch_id, attempt)
+        compacting = self.compact_every > 0 and batch_id % self.compact_every == self.compact_every - 1
+        if compacting:
+            L.compact(FACTS, FACT_SCHEMA, batch_id, attempt, partition_by="kind", order_by="position")
+        L.commit(batch_id, attempt, base=compacting)
 
     def _write_batch(self, fresh, parsed, batch_id, attempt, prev_batch, prev_attempt) -> None:
         L = self.ledger

@@ -71,7 +71,7 @@ def test_random_micro_batches_equal_replay(spark):
     rnd.shuffle(arrival)
     cuts = sorted(rnd.sample(range(1, len(arrival)), 3))
     state = tempfile.mkdtemp(prefix="eventfold-prop-")
-    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
+    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1, compact_every=2)
     for batch_id, (a, b) in enumerate(zip([0] + cuts, cuts + [len(arrival)])):
         processor(events_df(spark, arrival[a:b]), batch_id)
     events = events_df(spark, log)

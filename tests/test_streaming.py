@@ -16,7 +16,8 @@ def test_batches_in_any_order_equal_replay(spark):
     events = events_df(spark)
     state = tempfile.mkdtemp(prefix="eventfold-stream-test-")
     processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1,
-                                       outputs=SP.Outputs(documents=True, changes=True, hourly=True))
+                                       outputs=SP.Outputs(documents=True, changes=True, hourly=True),
+                                       compact_every=2)
     late_first = [events.where("position >= 12"), events.where("position < 6"),
                   events.where("position >= 6 AND position < 12").unionByName(events.where("position = 3"))]
     for batch_id, batch in enumerate(late_first):
@@ -31,6 +32,9 @@ def test_batches_in_any_order_equal_replay(spark):
     assert restarted.ledger.last_batch()[0] == 3
     changes = processor.ledger.read_all(SP.CHANGES, SP.CHANGE_SCHEMA, keep_batch=True)
     assert changes.where(F.col("batch") == 3).count() == 0
+    bases = processor.ledger.commits().where("base").select("batch").collect()
+    assert sorted(r.batch for r in bases) == [1, 3]
+    assert processor.rejects().count() == 0
 
 
 def test_rejects_once_per_position(spark):
