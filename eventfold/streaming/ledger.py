@@ -35,6 +35,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[tuple[int, str, bool]] | None = None
 
     def path(self, table: str, batch: int, attempt: str) -> str:
         return f"{self.root}/{table}/b{batch}_{attempt}"
@@ -47,21 +48,26 @@ class Ledger:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
+    def committed(self) -> list[tuple[int, str, bool]]:
+        """(batch, attempt, base) of every commit, oldest first; read once until the next commit.
+
+        One short row per micro-batch: small metadata, not data.
+        """
+        if self._cached is None:
+            rows = self.commits().orderBy("batch").collect()
+            self._cached = [(int(b), a, bool(base)) for b, a, base in rows]
+        return self._cached
+
     def last_batch(self, before: int | None = None) -> tuple[int, str] | None:
         """The newest committed (batch, attempt), optionally below ``before``."""
-        commits = self.commits()
-        if before is not None:
-            commits = commits.where(F.col("batch") < before)
-        row = commits.orderBy(F.desc("batch")).select("batch", "attempt").limit(1).collect()
-        return (int(row[0][0]), row[0][1]) if row else None
+        rows = [(b, a) for b, a, _ in self.committed() if before is None or b < before]
+        return rows[-1] if rows else None
 
     def position_of(self, batch: int) -> tuple[bool, tuple[int, str] | None]:
-        """Whether ``batch`` is committed, and the newest committed batch before it (one read)."""
-        rows = (self.commits().where(F.col("batch") <= batch).orderBy(F.desc("batch"))
-                .select("batch", "attempt").limit(2).collect())
-        if rows and int(rows[0][0]) == batch:
-            return True, (int(rows[1][0]), rows[1][1]) if len(rows) > 1 else None
-        return False, (int(rows[0][0]), rows[0][1]) if rows else None
+        """Whether ``batch`` is committed, and the newest committed batch before it."""
+        self._cached = None
+        done = any(b == batch for b, _, _ in self.committed())
+        return done, self.last_batch(before=batch)
 
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
@@ -78,16 +84,15 @@ class Ledger:
     def commit(self, batch: int, attempt: str, base: bool = False) -> None:
         row = self.spark.createDataFrame([(batch, attempt, base)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        self._cached = None
 
     def _live_commits(self, compacted: bool) -> list[tuple[int, str, bool]]:
         """Committed batches; for a compacted table, from the newest base on (a short list)."""
-        commits = self.commits()
-        if compacted:
-            newest_base = commits.where(F.col("base")).select(F.max("batch")).scalar()
-            commits = commits.where(newest_base.isNull() | (F.col("batch") >= newest_base))
-        else:
-            commits = commits.withColumn("base", F.lit(False))
-        return [(int(b), a, bool(base)) for b, a, base in commits.orderBy("batch").collect()]
+        rows = self.committed()
+        if not compacted:
+            return [(b, a, False) for b, a, _ in rows]
+        bases = [i for i, (_, _, base) in enumerate(rows) if base]
+        return rows[bases[-1]:] if bases else rows
 
     def read_all(self, table: str, schema: T.StructType, extra: tuple[int, str] | None = None,
                  keep_batch: bool = False, compacted: bool = False) -> DataFrame:
