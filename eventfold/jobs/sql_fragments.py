@@ -1,6 +1,6 @@
 """DuckDB SQL that restates, independently of Spark, how events are read.
 
-Jobs compose these common table expressions into reference SQL that tests run
+Jobs compose these common table expressions into SQL restatements that tests run
 over the same Parquet tables (registered as views under their names) and compare
 with the Spark results.
 """
