@@ -84,6 +84,14 @@ def update_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.update_outcomes(_pending_once(valid), P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
 
 
+def account_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending events per author, UTC day and type, for spotting bursts behind hot accounts."""
+    t = TableSet(spark, tables_dir)
+    valid = _valid(t)
+    once = valid.select("position", "type", "post_id", "created_at").dropDuplicates(["position"])
+    return R.account_activity_daily(once, P.fold_posts(t.posts, valid))
+
+
 def validate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.validate_snapshot(TableSet(spark, tables_dir).posts)
 
@@ -216,6 +224,17 @@ SELECT position, type, post_id, tag_id,
   END AS outcome
 FROM updates u"""
 
+ACCOUNT_ACTIVITY_DAILY_SQL = f"""{_BASE},
+authors AS (
+  SELECT DISTINCT ON (post_id) post_id, account_id FROM post_table
+  WHERE post_id IS NOT NULL ORDER BY post_id, created_position DESC
+),
+once AS (SELECT DISTINCT ON (position) position, type, post_id, created_at FROM pending)
+SELECT a.account_id, CAST(o.created_at AT TIME ZONE 'UTC' AS DATE) AS activity_date, o.type, count(*) AS events
+FROM once o JOIN authors a USING (post_id)
+WHERE a.account_id IS NOT NULL AND o.created_at IS NOT NULL
+GROUP BY 1, 2, 3"""
+
 VALIDATE_SNAPSHOT_SQL = """
 WITH counted AS (
   SELECT *, count(*) OVER (PARTITION BY post_id) AS n FROM post_snapshot

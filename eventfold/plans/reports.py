@@ -170,3 +170,21 @@ def validate_snapshot(snapshot: DataFrame) -> DataFrame:
         F.when(F.col("account_id").isNull(), F.lit("null_account_id")),
         F.when(F.col("created_at").isNull(), F.lit("null_created_at")))
     return (rows.select("created_position", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")))
+
+
+def account_activity_daily(pending: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per author, UTC day of the event's created_at and event type: pending events on their posts.
+
+    A post's author is the account of its row with the highest created_position;
+    events on posts without a row or author, or without a readable time, are left
+    out.  ``pending`` holds one row per position.
+    """
+    latest = (posts.where(F.col("post_id").isNotNull()).groupBy("post_id")
+              .agg(F.max(F.struct("created_position", "account_id")).alias("r"))
+              .select("post_id", F.col("r.account_id").alias("account_id"))
+              .where(F.col("account_id").isNotNull()))
+    dated = (pending.where(F.col("created_at").isNotNull())
+             .select("post_id", "type", utc_date("created_at").alias("activity_date")))
+    per_post = dated.groupBy("post_id", "activity_date", "type").agg(F.count(F.lit(1)).alias("n"))
+    return (per_post.join(latest, "post_id").groupBy("account_id", "activity_date", "type")
+            .agg(F.sum("n").alias("events")))
