@@ -34,8 +34,7 @@ EVENT_FIELDS: dict[str, tuple[str, ...]] = {
 
 KNOWN_TYPES: tuple[str, ...] = tuple(EVENT_FIELDS)
 
-# The seven types the original service applied; draft and publish-time events
-# were accepted from the stream but never applied.
+# Seven-type mode: draft and publish-time events are ignored entirely.
 SEVEN_TYPES: tuple[str, ...] = tuple(
     t for t in KNOWN_TYPES if t not in (POST_STATUS_CHANGED_TO_DRAFT, PUBLISH_TIME_EDITED))
 

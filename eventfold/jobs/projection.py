@@ -33,7 +33,7 @@ def project_post_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_seven_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay honouring only the seven types the original service applied."""
+    """Replay that ignores draft and publish-time events entirely (neither applied nor validated)."""
     t = TableSet(spark, tables_dir)
     paths = replay(t.events, t.posts, t.links, t.last_position, scratch_dir(spark, "project_seven_types"),
                    types=C.SEVEN_TYPES, outputs=(POST, POST_TAG, REJECTS))
