@@ -20,12 +20,17 @@ def _per_position(events: DataFrame, *extra) -> DataFrame:
 def event_type_counts(events: DataFrame, after: int) -> DataFrame:
     """Per type value: deliveries, distinct events, rejected events and events still to apply.
 
-    Payloads are parsed before the shuffle, so only (type, position, flags) move.
+    Only known types are parsed (unknown ones, such as view events, can dominate a
+    stream and are counted from type and position alone, without reading
+    payloads).  Parsing happens before the shuffle, so only (type, position,
+    flag) move.
     """
     known = F.col("type").isin(list(C.KNOWN_TYPES))
-    parsed = parse_payloads(events)
-    flagged = parsed.withColumn("_rejected", known & reject_reason().isNotNull())
-    per_position = _per_position(flagged, F.max("_rejected").alias("rejected"))
+    parsed = parse_payloads(events.where(known)).withColumn("_rejected", reject_reason().isNotNull())
+    known_positions = _per_position(parsed, F.max("_rejected").alias("rejected"))
+    other_positions = _per_position(events.where(~known | F.col("type").isNull()).select("type", "position"),
+                                    F.lit(False).alias("rejected"))
+    per_position = known_positions.unionByName(other_positions)
     return (per_position.groupBy("type").agg(
         F.sum("copies").alias("deliveries"),
         F.count(F.lit(1)).alias("events"),
