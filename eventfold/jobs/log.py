@@ -13,7 +13,7 @@ from eventfold.jobs.tableset import TableSet
 from eventfold.operators import log as L
 from eventfold.operators.parse import flatten_event_type, parse_json_payload as parse_wide, parse_payloads
 from eventfold.plans import intake
-from eventfold.plans.history_table import ingest_event_history as ingest, read_history
+from eventfold.plans.history_table import HISTORY_RUN, ingest_event_history as ingest, read_history
 from eventfold.plans.replay import dead_letters
 from eventfold.session import scratch_dir
 from eventfold.sources.envelope import envelope_project as project_envelope
@@ -121,7 +121,9 @@ def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one folder per known type and read the routed relations back."""
     t = TableSet(spark, tables_dir)
     out = scratch_dir(spark, "route_by_type")
-    L.route_by_type(t.events).write.partitionBy("type").parquet(out)
+    run = F.floor(F.col("position") / F.lit(HISTORY_RUN)).cast("long")
+    (L.route_by_type(t.events).repartition("type", run).sortWithinPartitions("position")
+     .write.partitionBy("type").parquet(out))
     return spark.read.parquet(out).select("type", "position", "event_id", "data")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from eventfold.operators.log import drop_redelivered
 from eventfold.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
+# Positions per file run when landing history: bounds the rows one task writes.
+HISTORY_RUN = 1 << 20
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Read the history with the envelope schema (``type`` comes from the folder names)."""
@@ -44,7 +47,10 @@ def ingest_event_history(spark: SparkSession, events: DataFrame, path: str) -> i
     try:
         added = fresh.count()
         if added:
-            (fresh.repartition("type").sortWithinPartitions("position")
+            # One task per (type, position range): a dominant type is spread over
+            # many tasks, and each file holds a sorted run of positions.
+            run = F.floor(F.col("position") / F.lit(HISTORY_RUN)).cast("long")
+            (fresh.repartition("type", run).sortWithinPartitions("position")
              .write.mode("append").partitionBy("type").parquet(path))
     finally:
         fresh.unpersist()

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,15 +121,20 @@ class Ledger:
         return out
 
     def compact(self, table: str, schema: T.StructType, batch: int, attempt: str, partition_by: str,
-                order_by: str) -> None:
+                order_by: Column, run: int = 1 << 20) -> None:
         """Rewrite every committed row of ``table`` up to this attempt into one base folder.
 
-        The batch must then be committed with ``base=True``.  Rows are sorted by
-        ``order_by`` within files, so range filters skip most row groups.
+        The batch must then be committed with ``base=True``.  Rows are spread over
+        tasks by (``partition_by``, ``run``-sized ranges of ``order_by``), so no kind
+        lands in a single task, and sorted by ``order_by`` within files, so range
+        filters skip most row groups.
         """
         rows = self.read_all(table, schema, extra=(batch, attempt), compacted=True)
-        (rows.repartition(partition_by).sortWithinPartitions(order_by).write.mode("errorifexists")
-         .partitionBy(partition_by).parquet(self.path(table + BASE_SUFFIX, batch, attempt)))
+        key = order_by.alias("_order")
+        ranged = rows.withColumn("_order", key).withColumn("_run", F.floor(F.col("_order") / F.lit(run)))
+        (ranged.repartition(partition_by, "_run").sortWithinPartitions("_order").drop("_order", "_run")
+         .write.mode("errorifexists").partitionBy(partition_by)
+         .parquet(self.path(table + BASE_SUFFIX, batch, attempt)))
 
     def read_version(self, table: str, schema: T.StructType, batch: int, attempt: str) -> DataFrame:
         """One batch's full copy of a versioned table."""

@@ -215,7 +215,8 @@ class StreamingProjection:
             fresh.unpersist()
         compacting = self.compact_every > 0 and batch_id % self.compact_every == self.compact_every - 1
         if compacting:
-            L.compact(FACTS, FACT_SCHEMA, batch_id, attempt, partition_by="kind", order_by="position")
+            L.compact(FACTS, FACT_SCHEMA, batch_id, attempt, partition_by="kind",
+                      order_by=F.coalesce(F.col("position"), F.col("created_position")))
         L.commit(batch_id, attempt, base=compacting)
 
     def _write_batch(self, fresh, parsed, batch_id, attempt, prev_batch, prev_attempt) -> None:
