@@ -49,9 +49,10 @@ class Ledger:
             raise
 
     def committed(self) -> list[tuple[int, str, bool]]:
-        """(batch, attempt, base) of every commit, oldest first; read once until the next commit.
+        """(batch, attempt, base) of every commit, oldest first.
 
-        One short row per micro-batch: small metadata, not data.
+        Read from the commit log once per ledger; this ledger's own commits are
+        added as they are made.  One short row per micro-batch: metadata, not data.
         """
         if self._cached is None:
             rows = self.commits().orderBy("batch").collect()
@@ -65,7 +66,6 @@ class Ledger:
 
     def position_of(self, batch: int) -> tuple[bool, tuple[int, str] | None]:
         """Whether ``batch`` is committed, and the newest committed batch before it."""
-        self._cached = None
         done = any(b == batch for b, _, _ in self.committed())
         return done, self.last_batch(before=batch)
 
@@ -84,7 +84,8 @@ class Ledger:
     def commit(self, batch: int, attempt: str, base: bool = False) -> None:
         row = self.spark.createDataFrame([(batch, attempt, base)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
-        self._cached = None
+        if self._cached is not None:
+            self._cached = sorted(self._cached + [(batch, attempt, base)])
 
     def _live_commits(self, compacted: bool) -> list[tuple[int, str, bool]]:
         """Committed batches; for a compacted table, from the newest base on (a short list)."""
