@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from eventfold.jobs import log, mutations, reports
 from eventfold.jobs.tableset import TableSet
@@ -37,3 +38,17 @@ def test_reports_have_no_python_or_cartesian_steps(spark):
         text = plan_text(job(spark, folder))
         for bad in FORBIDDEN:
             assert bad not in text, (job.__name__, bad)
+
+
+def test_updates_aggregate_partially_before_the_shuffle(spark):
+    t = TableSet(spark, data_dir("sf0.01"))
+    text = plan_text(project_posts(t.posts, t.events, t.last_position))
+    assert "partial_max(CASE WHEN" in text
+    assert "hashpartitioning(post_id" in text
+
+
+def test_timeline_windows_are_bucketed(spark):
+    """Events are ranked inside (post, position bucket) groups, never over a whole post."""
+    text = plan_text(reports.post_change_timeline(spark, data_dir("sf0.01")))
+    assert re.search(r"row_number\(\) windowspecdefinition\(post_id#\d+, _bucket#\d+L?, position", text)
+    assert not re.search(r"row_number\(\) windowspecdefinition\(post_id#\d+, position", text)
