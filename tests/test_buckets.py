@@ -49,3 +49,18 @@ def test_spread_only_widens_narrow_inputs(spark):
     df = spark.range(100).withColumnRenamed("id", "position").coalesce(1)
     assert spread(df, min_partitions=1) is df
     assert spread(df, min_partitions=4).rdd.getNumPartitions() == 4
+
+
+def test_gap_free_prefix_edges(spark):
+    from eventfold.operators.log import gap_free_prefix
+    from tests.logs import events_df
+
+    log = [(p, "post_viewed", b"{}") for p in [3, 4, 5, 7, 8]]
+    events = events_df(spark, log + log[:2])
+    def positions(start):
+        return sorted(r.position for r in gap_free_prefix(events, start).collect())
+
+    assert positions(3) == [3, 4, 5]
+    assert positions(7) == [7, 8]
+    assert positions(2) == []
+    assert positions(6) == []
