@@ -38,47 +38,57 @@ def _pending_once(valid: DataFrame) -> DataFrame:
 
 
 def account_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: rows, live posts, live published posts and shares in the current post table."""
     return R.account_post_counts(_posts(TableSet(spark, tables_dir)))
 
 
 def repeated_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """post_ids created more than once, with their first and last created_position."""
     return R.repeated_creates(_posts(TableSet(spark, tables_dir)))
 
 
 def dangling_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares whose shared post has no row in the current post table."""
     return R.dangling_shares(_posts(TableSet(spark, tables_dir)))
 
 
 def orphan_tag_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active links whose post has no row in the current post table."""
     t = TableSet(spark, tables_dir)
     valid = _valid(t)
     return R.orphan_tag_links(P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
 
 
 def tag_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag: all links, active links and posts carrying it actively."""
     return R.tag_popularity(_links(TableSet(spark, tables_dir)))
 
 
 def publish_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC date: live posts scheduled to publish and their distinct authors."""
     return R.publish_calendar(_posts(TableSet(spark, tables_dir)))
 
 
 def top_active_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k posts named by the most pending events (the hot keys)."""
     t = TableSet(spark, tables_dir)
     return R.top_active_posts(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))), k)
 
 
 def post_change_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pending event with its rank among its post's events and the previous position."""
     t = TableSet(spark, tables_dir)
     return R.post_change_timeline(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))))
 
 
 def updates_after_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending edits, status changes and reschedules aimed at already deleted posts."""
     t = TableSet(spark, tables_dir)
     return R.updates_after_delete(_pending_once(P.accepted(P.pending_events(t.events, t.last_position))), t.posts)
 
 
 def update_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each pending update: superseded, applied, before_create or no_target."""
     t = TableSet(spark, tables_dir)
     valid = _valid(t)
     return R.update_outcomes(_pending_once(valid), P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
@@ -93,10 +103,12 @@ def account_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems in the stored post table before resuming, one row per row and problem."""
     return R.validate_snapshot(TableSet(spark, tables_dir).posts)
 
 
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat document per live post with its active tags, ready for a search index."""
     t = TableSet(spark, tables_dir)
     valid = _valid(t)
     return D.search_documents(P.fold_posts(t.posts, valid), P.fold_links(t.links, valid))
