@@ -150,23 +150,28 @@ def ingest_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types outside the catalogue, with deliveries, distinct events and position range."""
     return intake.unknown_event_types(TableSet(spark, tables_dir).events)
 
 
 def event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type: deliveries, distinct events, rejects and events still to apply."""
     t = TableSet(spark, tables_dir)
     return intake.event_type_counts(t.events, t.last_position)
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload fields a known type's schema does not declare, with how many events carry them."""
     return intake.schema_drift_report(TableSet(spark, tables_dir).events)
 
 
 def micro_batch_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, positions, range, redelivered rows and late events."""
     return intake.micro_batch_stats(TableSet(spark, tables_dir).events)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions whose first landing came after a higher position had already landed."""
     return intake.late_arrivals(TableSet(spark, tables_dir).events)
 
 
