@@ -12,10 +12,12 @@ connected components of the links.
    how many samples differ.  It drops hopeless candidates cheaply.
 4. The candidates left are confirmed on their full sets.
 
-Large groups are never expanded into all pairs.  In ``STAR_ROUNDS`` rounds every class
-is compared with the most similar representative of another group in its buckets,
-and links merge groups.  A last pass compares all classes that share a bucket and
-are still in different groups, so no link between groups is lost.
+Large groups are never expanded into all pairs.  In one round per entry of
+``ROUND_WIDTHS`` every class is compared with the most similar representative of
+another group in its buckets, and links merge groups.  The first rounds join several
+bands into one bucket, which only very similar classes share, so that long chains of
+edited copies merge link by link.  A last pass compares all classes that share a
+single band and are still in different groups, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -34,9 +36,10 @@ from eventfold.llm.frames import IdFilter, add_columns, stored, utf8
 THRESHOLD = 0.8
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 1024
-STAR_ROUNDS = 3
-# Pairs whose sketches put them this far under the threshold are dropped: over six standard errors.
-SKETCH_MARGIN = 0.25
+# Bands that make up one bucket in each round.
+ROUND_WIDTHS = (4, 2, 1)
+# Pairs whose sketches put them this far under the threshold are dropped: five standard errors.
+SKETCH_MARGIN = 0.15
 # Bytes kept of each shingle's hash when sets are compared.
 HASH_BYTES = 5
 
@@ -121,13 +124,23 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     sets = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
     sets = stored(add_columns(sets, "shingles binary", pack, drop=("text",)).where("shingles is not null"), "shingle-sets")
 
+    def unpack(packed: list[bytes]) -> np.ndarray:
+        hashes = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, HASH_BYTES)
+        return np.pad(hashes, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64)[:, 0]
+
     def check(batch: pa.RecordBatch) -> list:
-        linked = []
-        for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-            x, y = (np.pad(np.frombuffer(v, dtype=np.uint8).reshape(-1, HASH_BYTES), ((0, 0), (0, 8 - HASH_BYTES))) for v in (x, y))
-            x, y = np.unique(x.view(np.uint64)), np.unique(y.view(np.uint64))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * common >= round(100 * THRESHOLD) * (len(x) + len(y) - common))
+        b, linked = batch.column("b").to_numpy(), []
+        x, y = batch.column("x").to_pylist(), batch.column("y")
+        # The join leaves the pairs of one b together: look up all their sets in its set at once.
+        edges = np.r_[0, np.flatnonzero(b[1:] != b[:-1]) + 1, len(b)] if len(b) else np.zeros(1, dtype=int)
+        for start, end in zip(edges, edges[1:]):
+            for at in range(start, end, 1000):
+                part = x[at:min(end, at + 1000)]
+                one, many = unpack([y[int(start)].as_py()]), unpack(part)
+                sizes = np.array([len(p) // HASH_BYTES for p in part])
+                hits = one[np.minimum(np.searchsorted(one, many), len(one) - 1)] == many
+                common = np.add.reduceat(hits, np.r_[0, np.cumsum(sizes)[:-1]], dtype=np.int64)
+                linked += (100 * common >= round(100 * THRESHOLD) * (sizes + len(one) - common)).tolist()
         return [linked]
 
     both = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -160,42 +173,57 @@ def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
     members = _shared_buckets(classes)
     sketches = classes.select("id", "sketch")
     links = groups = None
-    for round_ in range(STAR_ROUNDS + 1):
-        placed = members.withColumn("component", F.col("id")) if groups is None else (
-            members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        candidates = _star_pairs(placed, round_) if round_ < STAR_ROUNDS else _cross_pairs(placed)
+    for round_, width in enumerate((*ROUND_WIDTHS, 1)):
+        placed = members.select("id", F.explode(f"width_{width}").alias("bucket"))
+        placed = placed.withColumn("component", F.col("id")) if groups is None else (
+            placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        last = round_ == len(ROUND_WIDTHS)
+        candidates = _cross_pairs(placed) if last else _star_pairs(placed, round_)
         left = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
         right = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
         pairs = (candidates.join(left, "a").join(right, "b").where(_may_link(F.col("sketch_a"), F.col("sketch_b")))
                  .select("a", "b", similarity_estimate(F.col("sketch_a"), F.col("sketch_b")).alias("similarity")))
-        if round_ < STAR_ROUNDS:
+        if not last:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-        pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-        found = stored(confirmed(pairs, docs), "links")
+        found = stored(confirmed(stored(pairs.select("a", "b"), "candidate-pairs"), docs), "links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "groups")
     return groups
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """(bucket, id) rows, without most of the buckets that hold a single class."""
+    """Each class's buckets for every round width, without most of those that hold a single class."""
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     shared = IdFilter(rows.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "bucket")
+    widths = sorted(set(ROUND_WIDTHS) | {1})
 
     def keep(batch: pa.RecordBatch) -> list:
         bands = np.array(batch.column("bands").to_pylist(), dtype=np.int64).reshape(-1, BANDS)
-        return [[b[may] for b, may in zip(bands, shared.may_contain(bands), strict=True)]]
+        may, columns = shared.may_contain(bands), []
+        for width in widths:
+            joined = bands.view(np.uint64).reshape(len(bands), -1, width)[:, :, 0].copy()
+            for i in range(1, width):
+                joined = joined * _MIX ^ bands.view(np.uint64)[:, i::width]
+            kept = may.reshape(len(bands), -1, width).all(axis=2)
+            columns.append([b[k] for b, k in zip(joined.view(np.int64), kept, strict=True)])
+        return columns
 
-    kept = add_columns(classes.select("id", "bands"), "bands array<long>", keep)
-    return stored(kept.select("id", F.explode("bands").alias("bucket")), "shared-buckets")
+    fields = ", ".join(f"width_{w} array<long>" for w in widths)
+    return stored(add_columns(classes.select("id", "bands"), fields, keep, drop=("bands",)), "shared-buckets")
 
 
 def _star_pairs(placed: DataFrame, round_: int) -> DataFrame:
-    """Each class with one representative of another group per bucket; other representatives each round."""
-    place = F.struct("component", F.xxhash64("id", F.lit(round_)).alias("order"), "id")
-    ends = stored(placed.groupBy("bucket").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-                  .where("low.component < high.component"), "bucket-ends")
-    other = F.when(F.col("component") == F.col("low.component"), F.col("high.id")).otherwise(F.col("low.id"))
+    """Each class with a class of another group from each of its buckets.
+
+    Of every bucket one class is drawn at random, and one of another group.
+    """
+    draw = F.xxhash64("id", "bucket", F.lit(round_))
+    ends = stored(placed.groupBy("bucket").agg(
+        F.min(F.struct(draw.alias("draw"), "component", "id")).alias("drawn"),
+        F.min(F.struct("component", draw.alias("draw"), "id")).alias("low"),
+        F.max(F.struct("component", draw.alias("draw"), "id")).alias("high")).where("low.component < high.component"), "bucket-ends")
+    other = (F.when(F.col("component") != F.col("drawn.component"), F.col("drawn.id"))
+             .when(F.col("component") != F.col("low.component"), F.col("low.id")).otherwise(F.col("high.id")))
     return placed.join(ends, "bucket").select(F.col("id").alias("a"), other.alias("b")).distinct()
 
 
