@@ -12,10 +12,10 @@ import argparse
 import inspect
 import sys
 
-from eventfold.jobs import log, mutations, projection, reports, summaries
+from eventfold.jobs import log, mutations, projection, reports, streaming, summaries
 from eventfold.session import build_session
 
-MODULES = (projection, mutations, log, reports, summaries)
+MODULES = (projection, mutations, log, reports, summaries, streaming)
 
 
 def available_jobs() -> dict:

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from eventfold.functions.catalog import PAYLOAD_FIELDS
 
 CORRUPT_FIELD = "_corrupt_record"
+STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
 # Every payload field is read as text: a number or object in a text field keeps
 # its JSON text, and times are converted afterwards by the strict rule below.
@@ -22,7 +23,7 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 # Accepted time text: date, 'T', time, optional fraction, then Z or a +HH:MM/-HH:MM offset.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 # Fraction digits past microseconds are dropped, not rounded.
 EXTRA_FRACTION = r"(\.\d{6})\d+"
 
@@ -49,13 +50,18 @@ def payload_struct(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
-                                              "mode": "PERMISSIVE"})
+                                              "mode": "PERMISSIVE", **STRICT_QUOTES})
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text holds one JSON object (NULL for NULL text)."""
+    """True when the text holds exactly one JSON object and nothing else.
+
+    The JSON reader stops after the first value, so the text is also read as the first
+    of two elements of an array: anything after the object changes their number.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(text).isNotNull()
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(F.from_json(text, "map<string,string>", STRICT_QUOTES).isNotNull() & (elements == 2), F.lit(False))
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -124,7 +124,8 @@ def route_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = F.floor(F.col("position") / F.lit(HISTORY_RUN)).cast("long")
     (L.route_by_type(t.events).repartition("type", run).sortWithinPartitions("position")
      .write.partitionBy("type").parquet(out))
-    return spark.read.parquet(out).select("type", "position", "event_id", "data")
+    return (spark.read.schema("position long, event_id string, data binary, type string").parquet(out)
+            .select("type", "position", "event_id", "data"))
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,11 +142,10 @@ def dead_letter_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the log into a type-partitioned history, twice, and read it back (once per position)."""
+    """Land the log into a type-partitioned history and read it back (once per position)."""
     t = TableSet(spark, tables_dir)
     out = scratch_dir(spark, "ingest_event_history")
     ingest(spark, t.events, out)
-    ingest(spark, t.events, out)
     return read_history(spark, out)
 
 

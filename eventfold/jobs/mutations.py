@@ -11,7 +11,7 @@ from eventfold.jobs.sql_fragments import PARSED_EVENTS_CTE, post_table_cte, post
 from eventfold.jobs.tableset import TableSet
 from eventfold.operators import projection as P
 from eventfold.plans.replay import POST, POST_TAG, replay
-from eventfold.session import checkpoint_root, scratch_dir
+from eventfold.session import scratch_dir
 from eventfold.sources.tables import (
     POST_SCHEMA, POST_TAG_SCHEMA, append_sink as append, read_post_tags, read_posts, register_table as register,
     swap_table_location, write_table)
@@ -111,19 +111,16 @@ def append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the projected tables, name them post and post_tag, and read post by name.
 
-    Tables are registered in a database named for the tables folder, so replays
-    of different folders do not collide; registering again changes nothing.
+    The names belong to the session's current database.  Running again after new events
+    points them at the newly projected tables.
     """
     t = TableSet(spark, tables_dir)
     paths = replay(t.events, t.posts, t.links, t.last_position, scratch_dir(spark, "register_table"),
                    outputs=(POST, POST_TAG))
-    database = "eventfold_" + hashlib.sha1(t.folder.encode()).hexdigest()[:12]
-    location = f"{checkpoint_root(spark)}/eventfold/catalog/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for _ in range(2):
-        register(spark, f"{database}.post", paths[POST], POST_SCHEMA)
-        register(spark, f"{database}.post_tag", paths[POST_TAG], POST_TAG_SCHEMA)
-    return spark.table(f"{database}.post")
+    for name, schema in ((POST, POST_SCHEMA), (POST_TAG, POST_TAG_SCHEMA)):
+        register(spark, name, paths[name], schema)
+        swap_table_location(spark, name, paths[name])
+    return spark.table(POST)
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def project_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Also writes post_tag, the quarantine of rejected events and a new checkpoint.
     """
     t = TableSet(spark, tables_dir)
-    paths = replay(t.events, t.posts, t.links, t.last_position, scratch_dir(spark, "project_posts"))
+    paths = replay(t.events, t.posts, t.links, t.last_position, scratch_dir(spark, "project_posts"),
+                   stream_name=t.stream_name)
     return read_posts(spark, paths[POST])
 
 
@@ -52,7 +53,7 @@ def resume_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart from stored tables and checkpoint: apply only later events, store a new checkpoint."""
     t = TableSet(spark, tables_dir)
     paths = replay(t.events, t.posts, t.links, t.last_position, scratch_dir(spark, "resume_from_checkpoint"),
-                   outputs=ALL_OUTPUTS)
+                   outputs=ALL_OUTPUTS, stream_name=t.stream_name)
     return read_posts(spark, paths[POST])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions import catalog as C
 from eventfold.functions.payload import (
-    CORRUPT_FIELD, decode_payload, is_json_object, parse_event_time, payload_struct)
+    decode_payload, is_json_object, parse_event_time, payload_struct)
 
 PARSED_COLUMNS = ["position", "type", *C.TEXT_FIELDS, *C.TIME_FIELDS]
 
@@ -30,12 +30,12 @@ def parse_payloads(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # Produce the parsed struct from a one-row generator: filters on fields read from
     # it (validation) cannot be pushed below a generator, so each payload is parsed
     # once instead of again inside every pushed-down predicate.
-    parsed = F.struct(F.col("_text"), payload_struct("_text").alias("_json"))
+    parsed = F.struct(F.col("_text"), payload_struct("_text").alias("_json"), is_json_object("_text").alias("_object"))
     staged = staged.select(*keep, "position", "type", F.inline(F.array(parsed)))
 
     def field(name: str):
         value = F.col("_json.data").getField(name)
-        return F.when(F.col("type").isin(list(C.types_with_field(name))), value)
+        return F.when(F.col("_object") & F.col("type").isin(list(C.types_with_field(name))), value)
 
     created_text = field("created_at")
     out = staged.select(
@@ -44,9 +44,7 @@ def parse_payloads(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         created_text.alias("created_at_text"),
         field("publish_time").alias("publish_time_text"),
         F.col("_text").isNotNull().alias("_utf8"),
-        F.when(F.col("_json").getField(CORRUPT_FIELD).isNotNull()
-               | (F.col("_json").isNull() & (F.col("_text") != F.lit(""))), ~is_json_object("_text"))
-         .otherwise(F.lit(False)).alias("_malformed"),
+        F.coalesce((F.col("_text") != "") & ~F.col("_object"), F.lit(False)).alias("_malformed"),
     )
     return (out
             .withColumn("created_at", parse_event_time("created_at_text"))

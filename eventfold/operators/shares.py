@@ -19,7 +19,7 @@ DANGLING = "dangling"
 CYCLE = "cycle"
 
 
-def share_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def share_roots(nodes: DataFrame) -> DataFrame:
     """Resolve (post_id, parent) pairs, one row per post_id, through chains of parents.
 
     Output, for each post with a parent: post_id, root_post_id, depth (steps to
@@ -38,9 +38,7 @@ def share_roots(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("_is_root"), F.lit(1)).alias("depth"),
     ).checkpoint()
     unresolved = state.where(F.col("outcome").isNull()).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         lookup = state.select(
             F.col("post_id").alias("_u"), F.col("target").alias("_u_target"), F.col("dist").alias("_u_dist"),
             F.col("outcome").alias("_u_outcome"), F.col("root_post_id").alias("_u_root"),

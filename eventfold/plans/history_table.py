@@ -10,10 +10,12 @@ from eventfold.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
 # Positions per file run when landing history: bounds the rows one task writes.
 HISTORY_RUN = 1 << 20
+# Folder names cannot tell an empty type from a missing one, so ``type`` itself stays in the files.
+TYPE_FOLDER = "type_folder"
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read the history with the envelope schema (``type`` comes from the folder names)."""
+    """Read the history with the envelope schema; the folders only group it by type."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
@@ -35,23 +37,18 @@ def ingest_event_history(spark: SparkSession, events: DataFrame, path: str) -> i
     reads only the history slice inside the batch's position range, which
     Parquet min/max statistics prune.  Rerunning with the same rows adds nothing.
     """
-    fresh = drop_redelivered(events)
+    fresh, before = drop_redelivered(events), 0
+    bounds = events.agg(F.min("position"), F.max("position")).first()
+    if bounds[0] is None:
+        return 0
+    in_range = F.col("position").between(F.lit(bounds[0]), F.lit(bounds[1]))
     if history_exists(spark, path):
-        bounds = events.agg(F.min("position"), F.max("position")).first()
-        if bounds[0] is None:
-            return 0
-        seen = (read_history(spark, path).select("position")
-                .where(F.col("position").between(F.lit(bounds[0]), F.lit(bounds[1]))))
+        seen = read_history(spark, path).select("position").where(in_range)
+        before = seen.count()
         fresh = fresh.join(seen, "position", "left_anti")
-    fresh = fresh.persist()
-    try:
-        added = fresh.count()
-        if added:
-            # One task per (type, position range): a dominant type is spread over
-            # many tasks, and each file holds a sorted run of positions.
-            run = F.floor(F.col("position") / F.lit(HISTORY_RUN)).cast("long")
-            (fresh.repartition("type", run).sortWithinPartitions("position")
-             .write.mode("append").partitionBy("type").parquet(path))
-    finally:
-        fresh.unpersist()
-    return added
+    # One task per (type, position range): a dominant type is spread over many tasks, and
+    # each file holds a sorted run of positions.
+    run = F.floor(F.col("position") / F.lit(HISTORY_RUN)).cast("long")
+    (fresh.withColumn(TYPE_FOLDER, F.col("type")).repartition("type", run).sortWithinPartitions("position")
+     .write.mode("append").partitionBy(TYPE_FOLDER).parquet(path))
+    return read_history(spark, path).where(in_range).count() - before

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions import catalog as C
-from eventfold.functions.payload import decode_payload
+from eventfold.functions.payload import STRICT_QUOTES, decode_payload, is_json_object, utc_date
 from eventfold.operators.projection import pending_events
 from eventfold.operators.quality import reject_reason
 from eventfold.operators.parse import parse_payloads
@@ -56,7 +56,9 @@ def schema_drift_report(events: DataFrame) -> DataFrame:
     declared = F.create_map(*[x for t, fields in C.EVENT_FIELDS.items()
                               for x in (F.lit(t), F.array(*[F.lit(f) for f in fields]))])
     known = events.where(F.col("type").isin(list(C.KNOWN_TYPES))).select("type", "position", "data")
-    keys = F.json_object_keys(F.get_json_object(decode_payload("data"), "$.data"))
+    text = decode_payload("data")
+    # Only a real object reads as a map; a string that holds JSON does not.
+    keys = F.when(is_json_object(text), F.map_keys(F.from_json(text, "data map<string,string>", STRICT_QUOTES)["data"]))
     fields = (known.select("type", "position", F.explode(keys).alias("field"))
               .where(~F.array_contains(F.element_at(declared, F.col("type")), F.col("field"))))
     return (fields.distinct().groupBy("type", "field").agg(F.count(F.lit(1)).alias("events")))
@@ -71,10 +73,16 @@ def first_landings(events: DataFrame) -> DataFrame:
 def _prior_max(per_file: DataFrame, value: str) -> DataFrame:
     """Highest ``value`` over all files landed strictly before each file.
 
-    Ordered over one summary row per landed file, not over events.
+    Files are ordered within the UTC day they landed; one summary row per day carries the
+    maximum across days, so no task orders all files.
     """
-    before = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.withColumn("prior_max", F.max(value).over(before))
+    earlier = (Window.unboundedPreceding, -1)
+    per_file = per_file.withColumn("landed_day", utc_date("landed_at"))
+    days = per_file.groupBy("landed_day").agg(F.max(value).alias("day_max"))
+    days = days.select("landed_day", F.max("day_max").over(Window.orderBy("landed_day").rowsBetween(*earlier)).alias("before_day"))
+    in_day = F.max(value).over(Window.partitionBy("landed_day").orderBy("landed_at").rowsBetween(*earlier))
+    return (per_file.withColumn("in_day", in_day).join(days, "landed_day")
+            .withColumn("prior_max", F.greatest("in_day", "before_day")).drop("landed_day", "in_day", "before_day"))
 
 
 def micro_batch_stats(events: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ create in the same run.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +41,22 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the session's ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        root = tempfile.mkdtemp(prefix="eventfold-")
+    if root:
+        context.setCheckpointDir(root)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and intermediate tables."""
+    ensure_checkpoint_dir(spark)
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No checkpoint directory: set spark.checkpoint.dir (shared storage on a "

@@ -53,16 +53,3 @@ def envelope_project(events: DataFrame) -> DataFrame:
     """Reduce envelopes to (position, data as UTF-8 text or NULL, type), copies kept."""
     return events.select("position", decode_payload("data").alias("data"), "type")
 
-
-def spread(events: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition a narrow input by position so CPU-heavy parsing uses every core.
-
-    Only when the scan yields fewer partitions than ``min_partitions`` (default:
-    the cluster's default parallelism), e.g. a few large row groups; a large log
-    already has many splits and is returned unchanged.  Filters on position and
-    type still reach the scan below the repartition.
-    """
-    target = min_partitions or events.sparkSession.sparkContext.defaultParallelism
-    if events.rdd.getNumPartitions() >= target:
-        return events
-    return events.repartition(target, "position")

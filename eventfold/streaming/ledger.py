@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+STREAM = "_stream"
 BASE_SUFFIX = "_base"
 INIT_BATCH = -1
 COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
     T.StructField("base", T.BooleanType())])
 
+STREAM_SCHEMA = T.StructType([T.StructField("stream", T.StringType())])
+
 
 class Ledger:
     """Committed micro-batch outputs under one state folder."""
@@ -36,18 +39,38 @@ class Ledger:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: list[tuple[int, str, bool]] | None = None
+        self._stream: str | None = None
 
     def path(self, table: str, batch: int, attempt: str) -> str:
         return f"{self.root}/{table}/b{batch}_{attempt}"
 
-    def commits(self) -> DataFrame:
+    def _log(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}")
-        except Exception as exc:  # no commit yet: the folder does not exist
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except Exception as exc:  # nothing written yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return self.spark.createDataFrame([], schema)
             raise
 
+    def commits(self) -> DataFrame:
+        return self._log(COMMITS, COMMIT_SCHEMA)
+
+    def bind(self, stream: str) -> None:
+        """Tie this state to the stream whose checkpoint has the id ``stream``.
+
+        Batch numbers only mean something within one checkpoint.  A stream with another
+        checkpoint starts at 0 again, and its batches would pass for committed ones, so it
+        is refused.
+        """
+        if self._stream is None:
+            row = self._log(STREAM, STREAM_SCHEMA).first()
+            if row is None:
+                self.spark.createDataFrame([(stream,)], STREAM_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{STREAM}")
+            self._stream = row.stream if row else stream
+        if self._stream != stream:
+            raise ValueError(f"The state in {self.root} belongs to another stream checkpoint: "
+                             "restart with that checkpoint, or with a new state folder.")
+
     def committed(self) -> list[tuple[int, str, bool]]:
         """(batch, attempt, base) of every commit, oldest first.
 
@@ -74,7 +97,6 @@ class Ledger:
 
     def write(self, df: DataFrame, table: str, batch: int, attempt: str, partition_by: str | None = None) -> str:
         path = self.path(table, batch, attempt)
-        df = df.coalesce(self.spark.sparkContext.defaultParallelism)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)

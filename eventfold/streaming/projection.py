@@ -37,7 +37,7 @@ from eventfold.operators.projection import (
     apply_updates, insert_rows, latest_updates, merge_latest)
 from eventfold.operators.quality import with_reason
 from eventfold.plans import documents as D
-from eventfold.sources.envelope import spread, stream_events
+from eventfold.sources.envelope import stream_events
 from eventfold.sources.tables import POST_COLUMNS, POST_SCHEMA, POST_TAG_COLUMNS, POST_TAG_SCHEMA, conform
 from eventfold.streaming.ledger import INIT_BATCH, Ledger
 
@@ -45,7 +45,6 @@ FACTS = "facts"
 ROWS, LINKS, SEEN, REJECTS = "post_row", "link_row", "seen", "reject"
 LATEST, UNLINKS, POST, POST_TAG = "latest", "unlinks", "post", "post_tag"
 DOCS, DOC_CHANGES, CHANGES, HOURLY = "docs", "doc_changes", "changes", "hourly"
-INIT_ATTEMPT = "init"
 
 SEEN_SCHEMA = T.StructType([T.StructField("position", T.LongType())])
 REJECT_SCHEMA = T.StructType([
@@ -117,7 +116,9 @@ class StreamingProjection:
     # -- state -------------------------------------------------------------------------------
     def _initialize(self, posts: DataFrame, links: DataFrame) -> None:
         """Batch -1: the stored snapshot tables and empty state."""
-        b, a, L = INIT_BATCH, INIT_ATTEMPT, self.ledger
+        L = self.ledger
+        # A name of its own: what a start that died before its commit left behind is never read.
+        b, a = INIT_BATCH, L.new_attempt()
         empty = self.spark.createDataFrame
         facts = [empty([], FACT_SCHEMA)]
         if self.outputs.project:
@@ -153,12 +154,15 @@ class StreamingProjection:
     # -- one micro-batch ---------------------------------------------------------------------
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         L = self.ledger
+        stream = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if stream:
+            L.bind(stream)
         committed, previous = L.position_of(batch_id)
         if committed:
             return
         prev_batch, prev_attempt = previous
         attempt = L.new_attempt()
-        envelopes = spread(batch_df)
+        envelopes = batch_df
         if self.after is not None:
             envelopes = envelopes.where(F.col("position") > F.lit(self.after))
         envelopes = envelopes.persist()

@@ -7,7 +7,6 @@ import random
 
 from eventfold.operators.log import detect_position_gaps
 from eventfold.operators.sequence import rank_within_key
-from eventfold.sources.envelope import spread
 
 
 def brute_gaps(present, start):
@@ -45,12 +44,6 @@ def test_rank_within_key_across_buckets(spark):
     assert got == want
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    df = spark.range(100).withColumnRenamed("id", "position").coalesce(1)
-    assert spread(df, min_partitions=1) is df
-    assert spread(df, min_partitions=4).rdd.getNumPartitions() == 4
-
-
 def test_gap_free_prefix_edges(spark):
     from eventfold.operators.log import gap_free_prefix
     from tests.logs import events_df

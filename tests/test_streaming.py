@@ -3,6 +3,8 @@ batch give the batch replay."""
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventfold.operators.projection import project_post_tags, project_posts
@@ -47,3 +49,32 @@ def test_rejects_once_per_position(spark):
     processor(events, 1)
     got = sorted((r.position, r.reason) for r in processor.rejects().collect())
     assert got == [(0, "malformed_json"), (1, "missing_value")]
+
+
+def _follow(spark, folder, checkpoint, state):
+    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
+    SP.start_projection(spark, folder, checkpoint, processor).awaitTermination()
+    return rows(processor.current(SP.POST, POST_SCHEMA), POST_COLS)
+
+
+def test_restarts_continue_or_are_refused(spark, monkeypatch):
+    events, root = events_df(spark), tempfile.mkdtemp(prefix="eventfold-stream-test-")
+    log, state = f"{root}/log", f"{root}/state"
+    with monkeypatch.context() as broken:
+        # A start that dies just before its first commit.
+        broken.setattr(SP.Ledger, "commit", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
+    events.where("position < 9").write.parquet(log)
+    _follow(spark, log, f"{root}/checkpoint", state)
+    events.where("position >= 9").write.mode("append").parquet(log)
+    with monkeypatch.context() as broken:
+        # A batch that dies between its table writes is done again after the restart.
+        write = SP.Ledger.write
+        broken.setattr(SP.Ledger, "write", lambda self, df, table, *a, **k: write(self, df, table, *a, **k) if table != SP.POST_TAG else 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            _follow(spark, log, f"{root}/checkpoint", state)
+    want = rows(project_posts(empty_posts(spark), events, -1), POST_COLS)
+    assert _follow(spark, log, f"{root}/checkpoint", state) == want
+    with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
+        _follow(spark, log, f"{root}/other-checkpoint", state)
