@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from eventfold.functions.catalog import PAYLOAD_FIELDS
 
 CORRUPT_FIELD = "_corrupt_record"
+# A double-quoted JSON string.
+QUOTED = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
 STRICT_QUOTES = {"allowSingleQuotes": "false"}
 
 # Every payload field is read as text: a number or object in a text field keeps
@@ -57,11 +59,14 @@ def is_json_object(text: Column | str) -> Column:
     """True when the text holds exactly one JSON object and nothing else.
 
     The JSON reader stops after the first value, so the text is also read as the first
-    of two elements of an array: anything after the object changes their number.
+    of two elements of an array: anything after the object changes their number.  It also
+    accepts single-quoted names and strings; in such text an apostrophe is left when the
+    double-quoted strings are taken out.
     """
     text = F.col(text) if isinstance(text, str) else text
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(F.from_json(text, "map<string,string>", STRICT_QUOTES).isNotNull() & (elements == 2), F.lit(False))
+    single_quoted = F.contains(text, F.lit("'")) & F.contains(F.regexp_replace(text, QUOTED, ""), F.lit("'"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (elements == 2) & ~single_quoted, F.lit(False))
 
 
 def parse_event_time(text: Column | str) -> Column:

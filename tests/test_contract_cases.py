@@ -15,7 +15,8 @@ from tests.logs import events_df
 
 def test_only_text_that_is_one_object_is_read(spark):
     cases = {'{"data": {"post_id": "p"}}': True, ' {"a": [1, {"b": null}]}\n': True, "{}": True, '{"a": 1} trailing': False,
-             '{"a": 1}{"a": 2}': False, '{"a": 1}, {"a": 2}': False, "{'a': 1}": False, "[1]": False, '"x"': False, "": False, " ": False,
+             '{"a": 1}{"a": 2}': False, '{"a": 1}, {"a": 2}': False, "{'a': 1}": False, """{"a": 'x"y'}""": False,
+             '{"it\'s": "a \\\\\\" b\'s"}': True, '{"a": "' + "\\\\n'" * 20_000 + '"}': True, "[1]": False, '"x"': False, "": False, " ": False,
              '{"a": 1': False, '{"a": 1}], [0': False, None: False}
     frame = spark.createDataFrame([(t,) for t in cases], "t string").select("t", is_json_object("t").alias("one"))
     assert {r.t: r.one for r in frame.collect()} == cases
