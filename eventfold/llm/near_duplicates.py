@@ -16,13 +16,20 @@ Large groups are never expanded into all pairs.  In one round per entry of
 ``ROUND_WIDTHS`` every class is compared with the most similar representative of
 another group in its buckets, and links merge groups.  The first rounds join several
 bands into one bucket, which only very similar classes share, so that long chains of
-edited copies merge link by link.  A last pass compares all classes that share a
-single band and are still in different groups, so no link between groups is lost.
+edited copies merge link by link.
+
+A last pass finds the links left between groups.  It takes the classes that share a
+band with another group and orders the shingles of each from rare to frequent.  Two
+linked sets have their rarest common shingle near the front of both, so only classes
+with such a shingle in common are compared, after one more round over these shingles.  A copy that was edited too much to link
+starts with shingles of its own, and so meets no member of a large group.  No link
+is lost by this filter.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,7 @@ from eventfold.llm.components import connected_components
 from eventfold.llm.frames import IdFilter, add_columns, stored, utf8
 
 THRESHOLD = 0.8
+PERCENT = round(100 * THRESHOLD)
 BANDS, ROWS = 40, 5
 SKETCH_BITS = 1024
 # Bands that make up one bucket in each round.
@@ -42,6 +50,9 @@ ROUND_WIDTHS = (4, 2, 1)
 SKETCH_MARGIN = 0.15
 # Bytes kept of each shingle's hash when sets are compared.
 HASH_BYTES = 5
+# Counters that order shingles by frequency: 12 MB on the Spark driver, whatever the input.
+# Shingles that share a counter are ordered less well, which costs comparisons but no links.
+COUNTERS = 1 << 20
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1 << 31, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -110,9 +121,9 @@ def _may_link(sketch: Column, other: Column) -> Column:
     return similarity_estimate(sketch, other) >= THRESHOLD - SKETCH_MARGIN
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets reach the threshold."""
-    wanted = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(id, shingles) of at least the documents in ``ids``; shingles are packed hashes in ascending order."""
+    wanted = IdFilter(ids, "id")
 
     def pack(batch: pa.RecordBatch) -> list:
         may = wanted.may_contain(batch.column("id").to_numpy(zero_copy_only=False))
@@ -122,12 +133,16 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         return [[next(packed) if m else None for m in may]]
 
     sets = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
-    sets = stored(add_columns(sets, "shingles binary", pack, drop=("text",)).where("shingles is not null"), "shingle-sets")
+    return stored(add_columns(sets, "shingles binary", pack, drop=("text",)).where("shingles is not null"), "shingle-sets")
+
 
-    def unpack(packed: list[bytes]) -> np.ndarray:
-        hashes = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, HASH_BYTES)
-        return np.pad(hashes, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64)[:, 0]
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    hashes = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(hashes, ((0, 0), (0, 8 - HASH_BYTES))).view(np.uint64)[:, 0]
 
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (a, b) pairs whose full shingle sets reach the threshold."""
     def check(batch: pa.RecordBatch) -> list:
         b, linked = batch.column("b").to_numpy(), []
         x, y = batch.column("x").to_pylist(), batch.column("y")
@@ -136,11 +151,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for start, end in zip(edges, edges[1:]):
             for at in range(start, end, 1000):
                 part = x[at:min(end, at + 1000)]
-                one, many = unpack([y[int(start)].as_py()]), unpack(part)
+                one, many = _unpack([y[int(start)].as_py()]), _unpack(part)
                 sizes = np.array([len(p) // HASH_BYTES for p in part])
                 hits = one[np.minimum(np.searchsorted(one, many), len(one) - 1)] == many
                 common = np.add.reduceat(hits, np.r_[0, np.cumsum(sizes)[:-1]], dtype=np.int64)
-                linked += (100 * common >= round(100 * THRESHOLD) * (sizes + len(one) - common)).tolist()
+                linked += (100 * common >= PERCENT * (sizes + len(one) - common)).tolist()
         return [linked]
 
     both = (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -173,21 +188,35 @@ def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
     members = _shared_buckets(classes)
     sketches = classes.select("id", "sketch")
     links = groups = None
-    for round_, width in enumerate((*ROUND_WIDTHS, 1)):
-        placed = members.select("id", F.explode(f"width_{width}").alias("bucket"))
-        placed = placed.withColumn("component", F.col("id")) if groups is None else (
-            placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        last = round_ == len(ROUND_WIDTHS)
-        candidates = _cross_pairs(placed) if last else _star_pairs(placed, round_)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        if groups is None:
+            return rows.withColumn("component", F.col("id"))
+        return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    def merge(candidates: DataFrame, sets: DataFrame | None = None, best: bool = True) -> None:
+        """Add the links among the candidates, or with ``best`` among each class's most similar one."""
+        nonlocal links, groups
         left = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
         right = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
         pairs = (candidates.join(left, "a").join(right, "b").where(_may_link(F.col("sketch_a"), F.col("sketch_b")))
                  .select("a", "b", similarity_estimate(F.col("sketch_a"), F.col("sketch_b")).alias("similarity")))
-        if not last:
+        if best:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-        found = stored(confirmed(stored(pairs.select("a", "b"), "candidate-pairs"), docs), "links")
+        pairs = stored(pairs.select("a", "b"), "candidate-pairs")
+        if sets is None:
+            sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)
+        found = stored(confirmed(pairs, sets), "links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "groups")
+
+    for round_, width in enumerate(ROUND_WIDTHS):
+        merge(_star_pairs(placed(members.select("id", F.explode(f"width_{width}").alias("bucket"))), round_))
+    border = _border_classes(placed(members.select("id", F.explode("width_1").alias("bucket"))))
+    sets = _shingle_sets(border, docs)
+    rare = _rare_shingles(sets.join(border, "id"))
+    merge(_star_pairs(placed(rare), len(ROUND_WIDTHS)), sets)
+    merge(_cross_pairs(placed(rare)), sets, best=False)
     return groups
 
 
@@ -227,11 +256,69 @@ def _star_pairs(placed: DataFrame, round_: int) -> DataFrame:
     return placed.join(ends, "bucket").select(F.col("id").alias("a"), other.alias("b")).distinct()
 
 
-def _cross_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of classes that share a bucket and are in different groups."""
+def _border_classes(placed: DataFrame) -> DataFrame:
+    """The ids of the classes that share a bucket with a class of another group."""
     mixed = stored(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("bucket"), "mixed-buckets")
+    return stored(placed.join(mixed, "bucket").select("id").distinct(), "border-classes")
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return ((shingles * _MIX) >> np.uint64(64 - int(math.log2(COUNTERS)))).astype(np.int64)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many sets the shingles of each counter occur."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles").to_pylist():
+                np.add.at(total, _counter(_unpack([packed])), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    rows = sets.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(id, size, place, bucket): the front of every set in order of frequency, one shingle to a row.
+
+    A linked set has at least ``THRESHOLD`` of its shingles in common with the other, so
+    the rarest common one is in the front returned here.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def front(batch: pa.RecordBatch) -> list:
+        sizes, fronts = [], []
+        for packed in batch.column("shingles").to_pylist():
+            shingles = _unpack([packed])
+            order = np.lexsort((shingles, counts.value[_counter(shingles)]))
+            sizes.append(len(shingles))
+            fronts.append(shingles[order[:len(shingles) * (100 - PERCENT) // 100 + 1]].view(np.int64))
+        return [sizes, fronts]
+
+    rows = add_columns(sets, "size long, front array<long>", front, drop=("shingles",))
+    return stored(rows.select("id", "size", F.posexplode("front").alias("place", "bucket")), "rare-shingles")
+
+
+def _cross_pairs(placed: DataFrame) -> DataFrame:
+    """Pairs of classes of different groups with a rare shingle in common that allows a link.
+
+    If their rarest common shingle is at place i of set x and j of set y (from 0), they
+    share at most min(|x| - i, |y| - j) shingles; a link needs T / (1 + T) * (|x| + |y|).
+    """
+    mixed = stored(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("bucket"), "mixed-shingles")
     rows = stored(placed.join(mixed, "bucket"), "mixed-members")
-    one = rows.select("bucket", F.col("id").alias("a"), F.col("component").alias("group_a"))
-    two = rows.select("bucket", F.col("id").alias("b"), F.col("component").alias("group_b"))
-    return one.join(two, "bucket").where("group_a < group_b").select("a", "b").distinct()
+
+    def side(name: str) -> DataFrame:
+        return rows.select("bucket", F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("component", "size", "place")])
+
+    def reachable(one: str, other: str) -> Column:
+        return (100 + PERCENT) * F.col(f"place_{one}") <= 100 * F.col(f"size_{one}") - PERCENT * F.col(f"size_{other}")
+
+    return (side("a").join(side("b"), "bucket").where(F.col("component_a") < F.col("component_b"))
+            .where(reachable("a", "b") & reachable("b", "a")).select("a", "b").distinct())
