@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, data_dir, duck
 
-MODULES = ["projection", "log", "mutations", "reports", "summaries"]
+MODULES = ["projection", "log", "mutations", "reports", "summaries", "audits"]
 
 
 def _cases():
@@ -16,7 +16,7 @@ def _cases():
         for attr in sorted(dir(module)):
             if attr.endswith("_SQL") and not attr.startswith("_") and not attr.endswith("_EXACT_SQL"):
                 job = attr[:-4].lower()
-                if hasattr(module, job):
+                if getattr(getattr(module, job, None), "__module__", None) == module.__name__:
                     cases.append(pytest.param(module, job, attr, id=job))
     return cases
 
