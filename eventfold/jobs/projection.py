@@ -9,8 +9,9 @@ from eventfold.jobs.sql_fragments import (
     PARSED_EVENTS_CTE, POST_SELECT, SEVEN_TYPES_SQL, post_table_cte, post_tag_table_cte)
 from eventfold.jobs.tableset import TableSet
 from eventfold.operators.projection import BATCH_ORDER
-from eventfold.plans.replay import ALL_OUTPUTS, POST, POST_TAG, REJECTS, replay
-from eventfold.session import scratch_dir
+from eventfold.plans.repair import parked_events, repair_payloads
+from eventfold.plans.replay import ALL_OUTPUTS, CHECKPOINT, POST, POST_TAG, REJECTS, replay
+from eventfold.session import scratch_dir, stored
 from eventfold.sources.tables import read_post_tags, read_posts
 
 
@@ -57,6 +58,22 @@ def resume_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts(spark, paths[POST])
 
 
+def replay_parked_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair rejected events with known payload defects and apply them at their own positions.
+
+    Also writes post_tag, a checkpoint, the outcome of every parked event, and a
+    quarantine of those that no repair recovers, with their original bytes.
+    """
+    t = TableSet(spark, tables_dir)
+    folder = scratch_dir(spark, "replay_parked_events")
+    parked = stored(parked_events(t.events, t.last_position), "parked-events")
+    parked.select("position", "event_id", "type", "reason", "recovered").write.parquet(f"{folder}/outcomes")
+    parked.where("not recovered").drop("recovered").write.parquet(f"{folder}/{REJECTS}")
+    paths = replay(repair_payloads(t.events), t.posts, t.links, t.last_position, folder,
+                   outputs=(POST, POST_TAG, CHECKPOINT), stream_name=t.stream_name)
+    return read_posts(spark, paths[POST])
+
+
 PROJECT_POSTS_SQL = f"WITH {PARSED_EVENTS_CTE},{post_table_cte()}\n{POST_SELECT}"
 
 PROJECT_POST_TAGS_SQL = (f"WITH {PARSED_EVENTS_CTE},{post_tag_table_cte()}\n"

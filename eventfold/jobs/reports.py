@@ -121,6 +121,12 @@ def time_travel(spark: SparkSession, tables_dir: str, position: int | None = Non
     return H.time_travel(t.posts, t.events, t.last_position, p)
 
 
+def post_history_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every post row since the checkpoint, for audits of what held when."""
+    t = TableSet(spark, tables_dir)
+    return H.row_versions(t.posts, t.events, t.last_position)
+
+
 def change_feed(spark: SparkSession, tables_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Net post-table changes between ``lo`` (default: midpoint) and ``hi`` (default: newest)."""
     t = TableSet(spark, tables_dir)

@@ -16,7 +16,7 @@ POSITION_BUCKET = 1 << 16
 
 
 def rank_within_key(df: DataFrame, key: str, order: str = "position", bucket: int = POSITION_BUCKET) -> DataFrame:
-    """Add ``seq`` (1-based rank by ``order`` within ``key``) and ``previous_<order>``.
+    """Add ``seq`` (1-based rank by ``order`` within ``key``), ``previous_<order>`` and ``next_<order>``.
 
     ``order`` must be a unique integer column (a stream position).
     """
@@ -25,16 +25,20 @@ def rank_within_key(df: DataFrame, key: str, order: str = "position", bucket: in
     local = Window.partitionBy(key, "_bucket").orderBy(order)
     ranked = (with_bucket
               .withColumn("_local_seq", F.row_number().over(local))
-              .withColumn("_local_prev", F.lag(order).over(local)))
-    summary = with_bucket.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias("_last"))
+              .withColumn("_local_prev", F.lag(order).over(local))
+              .withColumn("_local_next", F.lead(order).over(local)))
+    summary = with_bucket.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"), F.max(order).alias("_last"))
     earlier = Window.partitionBy(key).orderBy("_bucket")
     offsets = (summary
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .withColumn("_carry", F.lag("_last").over(earlier))
-               .select(key, "_bucket", "_offset", "_carry"))
+               .withColumn("_following", F.lead("_first").over(earlier))
+               .select(key, "_bucket", "_offset", "_carry", "_following"))
     joined = ranked.join(offsets, [key, "_bucket"], "inner")
     return (joined
             .withColumn("seq", (F.col("_local_seq") + F.col("_offset")).cast("long"))
             .withColumn(f"previous_{order}", F.coalesce(F.col("_local_prev"), F.col("_carry")))
-            .drop("_bucket", "_local_seq", "_local_prev", "_offset", "_carry"))
+            .withColumn(f"next_{order}", F.coalesce(F.col("_local_next"), F.col("_following")))
+            .drop("_bucket", "_local_seq", "_local_prev", "_local_next", "_offset", "_carry", "_following"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.session import stored
+
 ROOTED = "rooted"
 DANGLING = "dangling"
 CYCLE = "cycle"
@@ -26,6 +28,7 @@ def share_roots(nodes: DataFrame) -> DataFrame:
     the original post) and outcome: ``rooted`` when a post without parent is
     reached, ``dangling`` when a parent has no row, ``cycle`` when a post repeats.
     """
+    nodes = stored(nodes, "share-nodes")
     info = nodes.select(F.col("post_id").alias("_node"), F.col("parent").isNull().alias("_is_root"))
     children = nodes.where(F.col("parent").isNotNull()).select("post_id", "parent")
     first = children.join(info, children["parent"] == info["_node"], "left")

@@ -1,7 +1,8 @@
 """Reports over the projected tables and the pending events.
 
-All are grouped aggregates or joins against one-row-per-key summaries, so a hot
-post, account or tag is reduced map-side before any shuffle.
+Grouped aggregates reduce a hot post, account or tag map-side before any shuffle.
+Where single events or rows join a one-row-per-key summary, the summary is stored
+first, so that adaptive execution can split a hot key on the other side.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from eventfold.functions import catalog as C
 from eventfold.functions.payload import utc_date
 from eventfold.operators.sequence import rank_within_key
+from eventfold.session import stored
 
 DRAFT = "draft"
 PUBLISH = "publish"
@@ -37,7 +39,7 @@ def repeated_creates(posts: DataFrame) -> DataFrame:
 
 
 def _post_ids(posts: DataFrame) -> DataFrame:
-    return posts.where(F.col("post_id").isNotNull()).select("post_id").distinct()
+    return stored(posts.where(F.col("post_id").isNotNull()).select("post_id").distinct(), "post-ids")
 
 
 def dangling_shares(posts: DataFrame) -> DataFrame:
@@ -101,14 +103,14 @@ def updates_after_delete(pending: DataFrame, snapshot: DataFrame) -> DataFrame:
     A post counts as deleted if a stored row has deleted_at set, or a pending
     delete comes at a lower position.
     """
-    stored = (snapshot.where(F.col("deleted_at").isNotNull() & F.col("post_id").isNotNull())
-              .select("post_id", F.lit(None).cast("long").alias("deleted_position")).distinct())
+    deleted = (snapshot.where(F.col("deleted_at").isNotNull() & F.col("post_id").isNotNull())
+               .select("post_id", F.lit(None).cast("long").alias("deleted_position")).distinct())
     pending_deletes = (pending.where(F.col("type") == C.POST_DELETED).groupBy("post_id")
                        .agg(F.min("position").alias("deleted_position")))
-    first_delete = (stored.unionByName(pending_deletes).groupBy("post_id")
+    first_delete = (deleted.unionByName(pending_deletes).groupBy("post_id")
                     .agg(F.min(F.coalesce("deleted_position", F.lit(-1).cast("long"))).alias("first_delete")))
     updates = pending.where(F.col("type").isin(list(UPDATE_AFTER_DELETE_TYPES))).select("position", "type", "post_id")
-    return (updates.join(first_delete, "post_id")
+    return (updates.join(stored(first_delete, "first-deletes"), "post_id")
             .where(F.col("position") > F.col("first_delete"))
             .select("position", "type", "post_id"))
 
@@ -146,8 +148,8 @@ def update_outcomes(pending: DataFrame, posts: DataFrame, links: DataFrame) -> D
                   .groupBy("post_id", "tag_id").agg(F.min("created_position").alias("_first"))
                   .select(F.lit("link").alias("_target"), "post_id", F.col("tag_id").alias("_k2"), "_first"))
     targets = post_first.unionByName(link_first)
-    joined = (updates.join(latest, ["_group", "post_id", "_k2"])
-              .join(targets, ["_target", "post_id", "_k2"], "left"))
+    joined = (updates.join(stored(latest, "latest-updates"), ["_group", "post_id", "_k2"])
+              .join(stored(targets, "update-targets"), ["_target", "post_id", "_k2"], "left"))
     outcome = (F.when(F.col("position") < F.col("_latest"), F.lit(SUPERSEDED))
                .when(F.col("_first") < F.col("position"), F.lit(APPLIED))
                .when(F.col("_first").isNotNull(), F.lit(BEFORE_CREATE))

@@ -52,3 +52,25 @@ def test_timeline_windows_are_bucketed(spark):
     text = plan_text(reports.post_change_timeline(spark, data_dir("sf0.01")))
     assert re.search(r"row_number\(\) windowspecdefinition\(post_id#\d+, _bucket#\d+L?, position", text)
     assert not re.search(r"row_number\(\) windowspecdefinition\(post_id#\d+, position", text)
+
+
+HOT_KEY_JOBS = ["updates_after_delete", "update_outcomes", "dangling_shares", "orphan_tag_links"]
+
+
+def test_joins_on_a_hot_key_are_split(spark):
+    session = spark.newSession()
+    for key, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.01", "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1b",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }.items():
+        session.conf.set(key, value)
+    unsplit = []
+    for name in HOT_KEY_JOBS:
+        df = getattr(reports, name)(session, data_dir("sf0.01"))
+        df.collect()
+        if "skew=true" not in plan_text(df):
+            unsplit.append(name)
+    assert not unsplit
