@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: rank error at most 1 / QUANTILE_ACCURACY of the group.
-QUANTILE_ACCURACY = 100_000
+# Ratio of the bounds of a delay bucket: quantiles of delays are at most 2% off.
+DELAY_GROWTH = 1.02
 HEAVY_HITTER_SHARE = 0.01
 
 
@@ -37,19 +38,23 @@ def heavy_hitter_tags(additions: DataFrame, min_share: float = HEAVY_HITTER_SHAR
             .where(F.col("share") >= F.lit(min_share)))
 
 
-def landing_delay_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99),
-                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per type, approximate quantiles of seconds from created_at to the earliest landing.
+def landing_delay_quantiles(valid: DataFrame, percents: tuple[int, ...] = (50, 90, 99), growth: float = DELAY_GROWTH) -> DataFrame:
+    """Per type, quantiles of seconds from created_at to the earliest landing, as columns ``p<percent>``.
 
     ``valid`` holds accepted events with ``landed_at``; each position counts once,
-    at its earliest landing.
+    at its earliest landing.  Delays are counted in buckets whose bounds grow by
+    ``growth``, so every value is an occurring delay within that factor of the exact
+    quantile, however many events there are.  Negative delays have buckets of their own.
     """
     timed = valid.where(F.col("created_at").isNotNull())
     once = timed.groupBy("position").agg(
         F.any_value("type").alias("type"), F.any_value("created_at").alias("created_at"),
         F.min("landed_at").alias("landed_at"))
-    delay = (F.unix_micros("landed_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
-    q = once.groupBy("type").agg(F.percentile_approx(delay, list(quantiles), accuracy).alias("q"))
-    names = ["p" + str(x).split(".")[1].ljust(2, "0") for x in quantiles]
-    return q.select("type", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
-
+    delays = once.select("type", (F.unix_micros("landed_at") - F.unix_micros("created_at")).alias("delay"))
+    step = F.floor(F.log(F.abs("delay").cast("double")) / math.log(growth)) + 1
+    bucket = F.when(F.col("delay") == 0, 0).otherwise(F.signum("delay") * step).cast("int")
+    counts = delays.groupBy("type", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("delay"))
+    upto = Window.partitionBy("type").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.select("type", "delay", F.sum("n").over(upto).alias("upto"), F.sum("n").over(Window.partitionBy("type")).alias("all"))
+    return running.groupBy("type").agg(*[
+        (F.min(F.when(100 * F.col("upto") >= p * F.col("all"), F.col("delay"))) / 1_000_000).alias(f"p{p}") for p in percents])

@@ -1,6 +1,10 @@
 """Approximate summaries stay within their error bounds of exact answers."""
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from eventfold.jobs import summaries as J
+from eventfold.plans.sketches import landing_delay_quantiles
 from tests.helpers import data_dir, duck, spark_rows
 
 
@@ -28,3 +32,18 @@ def test_landing_delay_quantiles(spark):
     assert list(got.index) == list(exact.index)
     for q in ["p50", "p90", "p99"]:
         assert (((got[q] - exact[q]).abs()) <= 0.05 * exact[q].abs()).all()
+
+
+def test_delay_quantiles_are_close_in_value(spark):
+    """Made-up delays: wide gaps between neighbours, negative ones, and all of them zero."""
+    micros = {"wide": [int(1.5 ** i) for i in range(1, 60)], "early": [-(3 ** i) for i in range(1, 30)] + [5], "none": [0] * 7}
+    rows = [(k, d) for k, values in micros.items() for d in values]
+    events = (spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "position long, type string, delay long")
+              .select("position", "type", F.timestamp_micros(F.lit(10 ** 15)).alias("created_at"),
+                      F.timestamp_micros(F.col("delay") + 10 ** 15).alias("landed_at")))
+    got = {r.type: r for r in landing_delay_quantiles(events).collect()}
+    assert set(got) == set(micros)
+    for name, values in micros.items():
+        for percent in (50, 90, 99):
+            exact = sorted(values)[-(-percent * len(values) // 100) - 1] / 1e6
+            assert np.isclose(got[name][f"p{percent}"], exact, rtol=0.021, atol=0)
