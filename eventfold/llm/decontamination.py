@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.frames import add_columns, stored, utf8
+from eventfold.llm.frames import add_columns, utf8
+from eventfold.session import stored
 
 WINDOW = 10
 # Windows held by a task at once; about 1 kB each.

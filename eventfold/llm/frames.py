@@ -1,4 +1,4 @@
-"""Shared pieces of the text operators: columns computed in Arrow batches, stored frames, id filters."""
+"""Shared pieces of the text operators: columns computed in Arrow batches, id filters."""
 
 from __future__ import annotations
 
@@ -11,24 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from eventfold.session import scratch_dir
-
 # Bits of an id filter: 2^23 bits are 1 MiB, whatever the number of ids.
 FILTER_BITS = 1 << 23
 # Bits in each bitmap of Spark's bitmap functions.
 BITMAP_BITS = 32768
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's checkpoint directory and read it back.
-
-    This cuts the lineage: a lost executor costs a reread of files, not a recomputation.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def add_columns(df: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch], list], drop: tuple[str, ...] = ()) -> DataFrame:
     """Append the columns of ``ddl``, which ``compute`` derives from each Arrow batch.
 

@@ -38,7 +38,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.components import connected_components
-from eventfold.llm.frames import IdFilter, add_columns, stored, utf8
+from eventfold.llm.frames import IdFilter, add_columns, utf8
+from eventfold.session import stored
 
 THRESHOLD = 0.8
 PERCENT = round(100 * THRESHOLD)

@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.frames import IdFilter, add_columns, stored
+from eventfold.llm.frames import IdFilter, add_columns
+from eventfold.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "hint")
 CONTEXT = 8
