@@ -1,8 +1,9 @@
 """Group near-duplicate documents with MinHash bands, odd sketches and exact set checks.
 
-A document is its set of distinct shingles of two lower-cased words.  Documents link
-where the Jaccard similarity of their sets is at least ``THRESHOLD``; groups are the
-connected components of the links.
+A document is its set of distinct shingles: runs of lower-cased words, ``SHINGLE_WORDS``
+long unless the caller asks for another length.  Documents link where the Jaccard
+similarity of their sets is at least ``THRESHOLD``; groups are the connected components
+of the links.  Shorter shingles link texts that share less of their wording.
 
 1. Documents with equal sets form one class, so copies are handled once.
 2. ``BANDS`` x ``ROWS`` MinHash samples give every class one bucket per band.  A pair
@@ -41,6 +42,7 @@ from eventfold.llm.components import connected_components
 from eventfold.llm.frames import IdFilter, add_columns, utf8
 from eventfold.session import stored
 
+SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 PERCENT = round(100 * THRESHOLD)
 BANDS, ROWS = 40, 5
@@ -63,13 +65,15 @@ _BAND_OFFSETS = _rng.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_hashes(text: bytes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's two-word shingles; a single word is one shingle."""
+def shingle_hashes(text: bytes, length: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``length`` words; a shorter text is one shingle."""
     words = np.array(list(map(xxhash.xxh3_64_intdigest, text.lower().split())), dtype=np.uint64)
-    if len(words) > 1:
-        words = (words[:-1] * _MIX ^ words[1:]) * _MIX
-        words ^= words >> np.uint64(29)
-    return np.unique(words)
+    width = min(length, len(words))
+    shingles = words[:len(words) - width + 1]
+    for i in range(1, width):
+        shingles = (shingles * _MIX ^ words[i:i + len(shingles)]) * _MIX
+        shingles ^= shingles >> np.uint64(29)
+    return np.unique(shingles)
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
@@ -95,12 +99,12 @@ def bands_and_sketch(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bands.view(np.int64), np.packbits(bits).view(np.int64)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, bands, sketch) of (doc_id, text) rows."""
     def compute(batch: pa.RecordBatch) -> list:
         sizes, keys, bands, sketches = [], [], [], []
         for data in utf8(batch, "text"):
-            shingles = shingle_hashes(data)
+            shingles = shingle_hashes(data, shingle_words)
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             made = bands_and_sketch(minhashes(shingles)) if len(shingles) else (None, None)
@@ -122,14 +126,14 @@ def _may_link(sketch: Column, other: Column) -> Column:
     return similarity_estimate(sketch, other) >= THRESHOLD - SKETCH_MARGIN
 
 
-def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+def _shingle_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """(id, shingles) of at least the documents in ``ids``; shingles are packed hashes in ascending order."""
     wanted = IdFilter(ids, "id")
 
     def pack(batch: pa.RecordBatch) -> list:
         may = wanted.may_contain(batch.column("id").to_numpy(zero_copy_only=False))
         texts = batch.column("text").filter(pa.array(may)).cast(pa.binary()).to_pylist()
-        packed = iter([np.ascontiguousarray(shingle_hashes(t or b"").view(np.uint8).reshape(-1, 8)[:, -HASH_BYTES:]).tobytes()
+        packed = iter([np.ascontiguousarray(shingle_hashes(t or b"", shingle_words).view(np.uint8).reshape(-1, 8)[:, -HASH_BYTES:]).tobytes()
                        for t in texts])
         return [[next(packed) if m else None for m in may]]
 
@@ -164,8 +168,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return add_columns(both, "linked boolean", check, drop=("x", "y")).where("linked").select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document.
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document, compared by shingles of ``shingle_words`` words.
 
     ``component_id`` is the smallest id among the documents reachable over links, the
     document's own included.  Documents without words have no shingles and link with
@@ -173,18 +177,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     often, and rows without one are left out.  Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    signed = stored(signatures(docs), "signatures")
+    signed = stored(signatures(docs, shingle_words), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_key")
                      .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
                      "document-classes")
-    groups = _groups(classes, docs)
+    groups = _groups(classes, docs, shingle_words)
     named = stored(classes.select("set_key", "id").join(groups, "id", "left")
                    .select("set_key", F.coalesce("component", "id").alias("component_id")), "class-groups")
     return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _groups(classes: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """(id, component) of the classes that link with another class."""
     members = _shared_buckets(classes)
     sketches = classes.select("id", "sketch")
@@ -206,7 +210,7 @@ def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
         pairs = stored(pairs.select("a", "b"), "candidate-pairs")
         if sets is None:
-            sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)
+            sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, shingle_words)
         found = stored(confirmed(pairs, sets), "links")
         links = found if links is None else links.union(found)
         groups = stored(connected_components(links), "groups")
@@ -214,7 +218,7 @@ def _groups(classes: DataFrame, docs: DataFrame) -> DataFrame:
     for round_, width in enumerate(ROUND_WIDTHS):
         merge(_star_pairs(placed(members.select("id", F.explode(f"width_{width}").alias("bucket"))), round_))
     border = _border_classes(placed(members.select("id", F.explode("width_1").alias("bucket"))))
-    sets = _shingle_sets(border, docs)
+    sets = _shingle_sets(border, docs, shingle_words)
     rare = _rare_shingles(sets.join(border, "id"))
     merge(_star_pairs(placed(rare), len(ROUND_WIDTHS)), sets)
     merge(_cross_pairs(placed(rare)), sets, best=False)

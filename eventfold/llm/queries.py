@@ -44,8 +44,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its group of near duplicates; the first of each group is kept."""
-    return near_duplicates(table(spark, folder, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    """Every document with its group of near duplicates by pairs of words; the first of each group is kept."""
+    return near_duplicates(table(spark, folder, "documents"), shingle_words=2).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
