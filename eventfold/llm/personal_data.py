@@ -4,22 +4,25 @@
 (Luhn-checked) and international phone numbers.  Every distinct value is a protected
 entity.
 
-*Hints* come from the corpus.  With N documents, an entity seen in n(e) independent
-contexts and a word t seen in n(t) documents, the word discloses
+*Hints* come from the corpus.  With N distinct texts, an entity seen in n(e) independent
+contexts and a word t seen in n(t) passages, n(e, t) of them beside the entity, the word
+discloses
 
-    log(N * n(e, t) / (n(e) * n(t))) / log(N / n(e))
+    log(N / n(e) * n(e, t) / n(t)) / log(N / n(e))
 
 of the entity's information content: 1 when the word appears with this entity only.
 Words at or above ``GENERALISE`` are replaced by a general term, those at or above
 ``REMOVE`` are removed.  A context is the ``CONTEXT`` words on either side of a span.
 Contexts that share their lowest-hashed word count once, so copies of one passage
-are not mistaken for independent evidence; ``MIN_CONTEXTS`` are needed.
+are not mistaken for independent evidence, and ``MIN_CONTEXTS`` are needed that have less
+than half of their words in common, as edited copies have more.  Passages are
+counted without copies too: a text has one passage per word, the words around its first
+occurrence, and passages with the same two lowest-hashed words count once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ KINDS = ("email", "ip", "card", "phone", "hint")
 CONTEXT = 8
 MIN_CONTEXTS = 3
 GENERALISE, REMOVE = 0.95, 0.99
+# One text in this many is read first, to drop words that are too common to disclose anything.
+SAMPLE_STEP = 32
 # Disclosing words held by a task at once.
 BLOCK_WORDS = 1_000_000
 
@@ -67,20 +72,37 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def word_hash(word: str) -> int:
     """Signed 64-bit hash of a lower-cased word."""
-    return int(np.uint64(xxhash.xxh3_64_intdigest(word.encode())).view(np.int64))
+    return int.from_bytes(xxhash.xxh3_64_digest(word.encode()), "big", signed=True)
+
+
+def _first_places(text: str) -> tuple[list[str], dict[str, int]]:
+    """The lower-cased words of a text, and where each occurs first."""
+    words = WORD.findall(text.lower())
+    return words, dict(zip(reversed(words), range(len(words) - 1, -1, -1)))
+
+
+def _passage(words: list[str], at: int) -> int:
+    """Hash of the two lowest-hashed other words around a place; copies of a passage have the same."""
+    around = set(words[max(0, at - CONTEXT):at + CONTEXT + 1]) - {words[at]}
+    return word_hash(" ".join(sorted(around, key=xxhash.xxh3_64_intdigest)[:2]))
 
 
 def _contexts(text: str) -> list[dict]:
-    """One row per entity and word around it; ``context`` is the lowest other word hash."""
+    """One row per entity and word around it; ``context`` is the lowest other word hash, ``window`` has all."""
     rows, spans = [], base_spans(text)
+    if not spans:
+        return rows
+    words, first = _first_places(text)
     taken = sorted((s, e) for _, s, e in spans)
     for _, start, end in spans:
         before = WORD.findall(text[max(0, start - 20 * CONTEXT):start])[-CONTEXT:]
         after = WORD.findall(text[end:end + 20 * CONTEXT])[:CONTEXT]
         inside = {w.lower() for s, e in taken if s < end + 20 * CONTEXT and e > start - 20 * CONTEXT for w in WORD.findall(text[s:e])}
-        hashes = sorted({word_hash(w.lower()) for w in before + after if w.lower() not in inside})
+        near = {word_hash(w): w for w in map(str.lower, before + after) if w in first and w not in inside}
+        hashes = sorted(near)
         entity = word_hash("".join(c for c in text[start:end].lower() if c.isalnum() or c == "@"))
-        rows += [{"entity": entity, "word": h, "context": hashes[0] if h != hashes[0] else hashes[1]}
+        rows += [{"entity": entity, "word": h, "context": hashes[0] if h != hashes[0] else hashes[1],
+                  "passage": _passage(words, first[near[h]]), "window": hashes}
                  for h in hashes if len(hashes) > 1]
     return rows
 
@@ -92,30 +114,59 @@ def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     def contexts(batch: pa.RecordBatch) -> list:
         return [[_contexts(t) for t in batch.column("text").to_pylist()]]
 
-    seen = add_columns(texts, "found array<struct<entity: long, word: long, context: long>>", contexts, drop=("text",))
-    seen = stored(seen.select(F.inline("found")).distinct(), "entity-contexts")
-    joint = seen.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    seen = add_columns(texts, "found array<struct<entity: long, word: long, context: long, passage: long, window: array<long>>>", contexts,
+                       drop=("text",))
+    seen = stored(seen.select(F.inline("found")), "entity-contexts")
+    joint = (seen.groupBy("entity", "word").agg(F.count_distinct("context").alias("evidence"), F.count_distinct("passage").alias("together"))
+             .where(F.col("evidence") >= MIN_CONTEXTS))
     entities = seen.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
-    joint = stored(joint.join(entities, "entity"), "entity-words")
-    candidates = IdFilter(joint, "word")
-
-    def frequencies(batch: pa.RecordBatch) -> list:
-        counts: Counter = Counter()
+    total = F.lit(float(max(2, texts.select(F.xxhash64("text")).distinct().count())))
+    joint = joint.join(entities, "entity").where(F.col("contexts") < total).select("entity", "word", "together", "contexts")
+    disclosure = 1 - F.log(F.col("passages") / F.col("together")) / F.log(total / F.col("contexts"))
+    # A sample finds at most as many passages as there are, so it drops no word that discloses enough.
+    for part in (texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_STEP)) == 0), texts):
+        joint = stored(joint, "entity-words")
+        joint = (joint.join(_passage_counts(part, IdFilter(joint, "word")), "word", "left")
+                 .withColumn("passages", F.greatest("passages", "together")).withColumn("disclosure", disclosure)
+                 .where(F.col("disclosure") >= GENERALISE).drop("passages"))
+        found, joint = joint, joint.drop("disclosure")
+    found = stored(found, "disclosures")
+    windows = (seen.join(found.select("entity", "word"), ["entity", "word"]).groupBy("entity", "word", "context").agg(F.min("window").alias("window"))
+               .groupBy("entity", "word").agg(F.collect_list("window").alias("windows")))
+
+    def independent(batch: pa.RecordBatch) -> list:
+        return [[_are_independent(w) for w in batch.column("windows").to_pylist()]]
+
+    proven = add_columns(windows, "proven boolean", independent, drop=("windows",)).where("proven")
+    return found.join(proven, ["entity", "word"]).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _are_independent(windows: list[list[int]]) -> bool:
+    """Whether ``MIN_CONTEXTS`` of the windows have less than half of their words in common."""
+    apart: list[set[int]] = []
+    for window in map(set, windows):
+        if all(2 * len(window & other) < min(len(window), len(other)) for other in apart):
+            apart.append(window)
+            if len(apart) == MIN_CONTEXTS:
+                return True
+    return False
+
+
+def _passage_counts(texts: DataFrame, wanted: IdFilter) -> DataFrame:
+    """(word, passages) of at least the wanted words, by hash."""
+    def passages(batch: pa.RecordBatch) -> list:
+        known: dict[str, int | None] = {}
+        result = []
         for t in batch.column("text").to_pylist():
-            counts.update(set(WORD.findall(t.lower())))
-        words = list(counts)
-        hashes = np.array([word_hash(w) for w in words], dtype=np.int64)
-        may = candidates.may_contain(hashes)
-        found = [{"word": int(h), "n": counts[w]} for h, w, m in zip(hashes, words, may, strict=True) if m]
-        return [[found] + [[]] * (batch.num_rows - 1)]
-
-    in_docs = (add_columns(texts, "found array<struct<word: long, n: long>>", frequencies, drop=("text",))
-               .select(F.inline("found")).groupBy("word").agg(F.sum("n").alias("documents")))
-    total = F.lit(float(max(2, texts.count())))
-    share = F.log(total * F.col("together") / (F.col("contexts") * F.greatest("documents", "together")))
-    return (joint.join(in_docs, "word").where(F.col("contexts") < total)
-            .groupBy("word").agg(F.max(share / F.log(total / F.col("contexts"))).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+            words, first = _first_places(t)
+            new = [w for w in first if w not in known]
+            hashes = np.array([word_hash(w) for w in new], dtype=np.int64)
+            known.update((w, int(h) if m else None) for w, h, m in zip(new, hashes, wanted.may_contain(hashes), strict=True))
+            result.append([{"word": known[w], "passage": _passage(words, at)} for w, at in first.items() if known[w] is not None])
+        return [result]
+
+    rows = add_columns(texts, "found array<struct<word: long, passage: long>>", passages, drop=("text",))
+    return rows.select(F.inline("found")).distinct().groupBy("word").agg(F.count("*").alias("passages"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
@@ -140,13 +191,15 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
 def _add_spans(frame: DataFrame, text: str, hints, with_base: bool, drop: tuple[str, ...]) -> DataFrame:
     def find(batch: pa.RecordBatch) -> list:
         words, result = hints.value, []
+        known: dict[str, float | None] = {}
         for t, old in zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist(), strict=True):
             spans = list(old)
             if t and words:
-                for m in WORD.finditer(t):
-                    disclosure = words.get(word_hash(m[0].lower()))
-                    if disclosure is not None:
-                        spans.append({"kind": "hint", "start": m.start(), "end": m.end(), "removed": disclosure >= REMOVE})
+                distinct = set(WORD.findall(t))
+                known.update((w, words.get(word_hash(w.lower()))) for w in distinct.difference(known))
+                if any(known[w] is not None for w in distinct):
+                    spans += [{"kind": "hint", "start": m.start(), "end": m.end(), "removed": known[m[0]] >= REMOVE}
+                              for m in WORD.finditer(t) if known[m[0]] is not None]
             if t and with_base:
                 base = base_spans(t)
                 inside = [(s, e) for _, s, e in base]
