@@ -25,9 +25,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stored(kept, "kept-documents"), "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates.
+
+    Rows without an id belong to no group and all stay.  Of rows that repeat a kept id,
+    one stays for each distinct text.
+    """
+    kept = stored(near_duplicates(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.max("component_id").alias("first"))
+                  .where("doc_id = first").select("doc_id", "n"), "kept-documents")
+    repeated = stored(kept.where("n > 1"), "repeated-documents")
+    once = docs.join(kept.where("n = 1"), "doc_id", "left_semi")
+    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again).unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,9 @@ def test_every_stage_keeps_columns_and_the_last_packs_what_is_left(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == before
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == before
+
+
+def test_near_duplicates_keep_rows_without_id_and_one_of_repeated_rows(spark):
+    rows = [(None, "no id"), (None, "no id"), (1, "one text"), (1, "one text"), (2, "one text"), (3, "another text"), (4, None), (4, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:3], *rows[5:7]], key=str)
