@@ -13,6 +13,7 @@ from operator import eq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold.llm.byte_bpe import ByteBpe
 from eventfold.llm.decontamination import find_benchmark_windows
 from eventfold.llm.frames import joined_sha256
 from eventfold.llm.main_text import extract_main_text
@@ -20,10 +21,13 @@ from eventfold.llm.near_duplicates import near_duplicates
 from eventfold.llm.packing import pack_sequences
 from eventfold.llm.personal_data import KINDS, find_personal_data
 from eventfold.llm.quality import score_quality, train_quality
+from eventfold.llm.ranked_search import rank_documents
+from eventfold.llm.spelling import spelling_variants
 from eventfold.llm.token_counts import count_tokens
 from eventfold.llm.vector_search import top_k
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 QUERY_STEP = 50
 
@@ -93,3 +97,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = train_quality(docs, table(spark, folder, "labels"), ~is_held_out())
     return score_quality(docs, weights, keep_text=False).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of the text decoded from them."""
+    bpe = ByteBpe(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS))
+    ids = F.col("ids")
+    return bpe.encode(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(bpe.packed(ids), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"))
+
+
+def word_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The near spellings and the usual form of every frequent word in the documents."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for the text of every benchmark item."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
