@@ -8,8 +8,10 @@ missing letter, and compares only the words in the leaves that it reaches.
 
 The top levels of the trie are join keys: every word is filed under its own counts and
 looks under all counts within the budget.  ``levels_for`` sets their number by the size
-of the vocabulary, and crowded keys are split into blocks, so that a task holds at most
-about ``BLOCK_WORDS`` words.  The lower levels are searched inside the tasks.
+of the vocabulary.  Words filed under a crowded key are split into blocks of about
+``BLOCK_WORDS``, which bounds a task's memory, and words that look there are spread over
+several copies of each block, which bounds its time.  The lower levels are searched
+inside the tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.session import stored
@@ -33,6 +35,7 @@ SLIP_STEP = 199
 # Letter groups of similar frequency; the last holds all other letters.
 GROUPS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "ld", "uc", "mfpg")
 BLOCK_WORDS = 200_000
+COPY_WORDS = 5_000
 TOP_WORDS = 20_000
 SLICE_WORDS = 1_000
 PLACE = pa.schema([("key", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("surplus", pa.int32()), ("missing", pa.int32())])
@@ -89,11 +92,21 @@ class Trie:
     def near(self, word: str, surplus: int, missing: int) -> Iterator[tuple[str, int]]:
         """The near words, by depth-first search within the budget that the top levels have left."""
         counts = group_counts(word)
+        # One change leaves the first or the second half of a word as it is.
+        half = (len(word) - 1) // 2
+        start, end = word[:half], word[len(word) - half:]
         stack = [(self.root, self.top, surplus, missing)]
         while stack:
             node, level, more, less = stack.pop()
+            if not more and not less:
+                # Without a budget there is one way down.
+                for count in counts[level:]:
+                    node = node.get(count)
+                    if node is None:
+                        break
+                level = len(counts)
             if level == len(counts):
-                yield from (entry for entry in node if are_near(word, entry[0]))
+                yield from (entry for entry in node or () if (entry[0].startswith(start) or entry[0].endswith(end)) and are_near(word, entry[0]))
                 continue
             for step in range(-less, more + 1):
                 child = node.get(counts[level] + step)
@@ -138,17 +151,25 @@ def near_spellings(words: DataFrame, levels: int | None = None, block_words: int
 
     placed = words.select("word", "n").mapInArrow(places, "key string, word string, n long, surplus int, missing int")
     filed, asked = placed.where("surplus is null"), placed.where("surplus is not null")
-    blocks = stored(filed.groupBy("key").agg(F.ceil(F.count("*") / block_words).cast("int").alias("blocks")), "trie-keys")
-    filed = filed.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
-    asked = asked.join(blocks, "key").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keys = stored(filed.groupBy("key").agg(F.ceil(F.count("*") / block_words).cast("int").alias("blocks"),
+                                           F.ceil(F.count("*") / COPY_WORDS).cast("int").alias("copies")), "trie-keys")
+
+    def one(parts: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("word"), F.col(parts)).cast("int"))
+
+    def every(parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+    filed = filed.join(keys, "key").withColumn("block", F.explode(one("blocks"))).withColumn("copy", F.explode(every("copies")))
+    asked = asked.join(keys, "key").withColumn("block", F.explode(every("blocks"))).withColumn("copy", F.explode(one("copies")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, trie = None, Trie(levels)
         for batch in batches:
             found: list[dict] = []
-            for key, block, word, n, surplus, missing in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held != (key, block):
-                    held, trie = (key, block), Trie(levels)
+            for key, block, copy, word, n, surplus, missing in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held != (key, block, copy):
+                    held, trie = (key, block, copy), Trie(levels)
                 if surplus is None:
                     trie.add(word, n)
                     continue
@@ -160,7 +181,8 @@ def near_spellings(words: DataFrame, levels: int | None = None, block_words: int
 
     schema = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form", pa.string()), ("form_n", pa.int64())])
     # The words filed under a key come before those that look there.
-    rows = filed.unionByName(asked).select("key", "block", "word", "n", "surplus", "missing").repartition("key", "block").sortWithinPartitions("key", "block", F.col("surplus").asc_nulls_first())
+    rows = filed.unionByName(asked).select("key", "block", "copy", "word", "n", "surplus", "missing")
+    rows = rows.repartition("key", "block", "copy").sortWithinPartitions("key", "block", "copy", F.col("surplus").asc_nulls_first())
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form"))
     return (rows.mapInArrow(search, "word string, n_near long, form string, form_n long").groupBy("word")
             .agg(F.sum("n_near").alias("n_near"), best.alias("best")).select("word", "n_near", "best.form", (-F.col("best.order")).alias("form_n")))

@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from eventfold.llm.byte_bpe import ByteBpe, merges
+from eventfold.llm import spelling
 from eventfold.llm.spelling import are_near, near_spellings, spelling_variants
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +44,8 @@ def brute_force(words):
     return {w: (len(v), min(v, key=lambda x: (-words[x], x))) for w, v in near.items() if v}
 
 
-def test_near_words_equal_brute_force(spark):
+def test_near_words_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "COPY_WORDS", 9)
     assert are_near("abc", "abd") and are_near("abc", "ab") and are_near("bc", "abc") and not are_near("abc", "abc")
     assert not are_near("abcd", "bacd") and not are_near("ab", "abcd")
     rng, words = random.Random(3), {}
