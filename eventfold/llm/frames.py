@@ -15,6 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 FILTER_BITS = 1 << 23
 # Bits in each bitmap of Spark's bitmap functions.
 BITMAP_BITS = 32768
+# Bytes of an Arrow batch that are worked on at a time, which bounds a Python worker's memory.
+SLICE_BYTES = 1 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE_BYTES`` each."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
 def add_columns(df: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch], list], drop: tuple[str, ...] = ()) -> DataFrame:
@@ -30,7 +39,7 @@ def add_columns(df: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch], lis
     names = [f.name for f in kept] + new.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made = [pa.array(c, type=t) for c, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + made, names=names)
 
