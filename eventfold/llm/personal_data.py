@@ -23,6 +23,7 @@ occurrence, and passages with the same two lowest-hashed words count once.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.frames import IdFilter, add_columns
+from eventfold.llm.frames import IdFilter, add_columns, put_back, set_apart
 from eventfold.session import stored
 
 KINDS = ("email", "ip", "card", "phone", "hint")
@@ -42,8 +43,10 @@ SAMPLE_STEP = 32
 # Disclosing words held by a task at once.
 BLOCK_WORDS = 1_000_000
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# An e-mail address is a run of LOCAL characters, an @ and a DOMAIN; an IPv4 address is four parts of a DOTTED run.
+LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++)+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -55,12 +58,33 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each address, found from its @ so that long runs are read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = end + len(text[end:at].rstrip(LOCAL))
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        end = domain.end() if domain else at + 1
+        if domain:
+            yield start, end
+        at = text.find("@", end)
+
+
+def _ips(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each four parts in a dotted run of numbers, if all are at most 255."""
+    for run in DOTTED.finditer(text):
+        parts, start = run[0].split("."), run.start()
+        for i in range(0, len(parts) - 3, 4):
+            end = start + sum(map(len, parts[i:i + 4])) + 3
+            numbers = [p.lstrip("0") for p in parts[i:i + 4]]
+            if all(len(n) <= 3 and int(n or 0) <= 255 for n in numbers):
+                yield start, end
+            start = end + 1
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by kind and then start."""
-    spans = []
-    if "@" in text:
-        spans += [("email", *m.span()) for m in EMAIL.finditer(text)]
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans = [("email", *span) for span in _emails(text)] + [("ip", *span) for span in _ips(text)]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
@@ -223,10 +247,9 @@ def redacted(text: str, spans: list[dict]) -> str:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace personal data and its hints in ``text``; other columns stay as they are."""
-    columns = docs.columns
-
     def replace(batch: pa.RecordBatch) -> list:
         pairs = zip(batch.column(text).to_pylist(), batch.column("spans").to_pylist(), strict=True)
         return [[redacted(t, s) if t and s else t for t, s in pairs]]
 
-    return add_columns(find_personal_data(docs, text), f"`{text}` string", replace, drop=("spans",)).select(columns)
+    found = find_personal_data(set_apart(docs, text), text)
+    return put_back(add_columns(found, f"`{text}` string", replace, drop=("spans",)), text, docs.columns)

@@ -53,14 +53,14 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     judged once.  Columns named ``blocked`` and ``matched`` are replaced.
     """
     intervals = stored(list_intervals(entries), "list-intervals")
+    held = captures.select(F.struct("*").alias("capture"), F.col(url).alias("asked_url"), F.col(fetched_at).alias("asked_at"))
     asked = captures.select(F.col(url).alias("asked_url"), F.col(fetched_at).alias("asked_at")).where(
         "asked_url is not null and asked_at is not null").distinct()
     keyed = asked.select("asked_url", "asked_at", F.explode(url_patterns(F.col("asked_url"))).alias("pattern"))
     active = (F.col("asked_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("asked_at") < F.col("valid_to")))
     hits = stored(keyed.join(intervals, "pattern").where(active).groupBy("asked_url", "asked_at")
                   .agg(F.sort_array(F.collect_set("pattern")).alias("matched")), "list-matches")
-    plain = captures.drop("blocked", "matched")
-    on = (plain[url] == hits.asked_url) & (plain[fetched_at] == hits.asked_at)
-    return plain.join(hits, on, "left").drop("asked_url", "asked_at").select(
-        *plain.columns, F.col("matched").isNotNull().alias("blocked"),
+    kept = [F.col("capture").getField(c).alias(c) for c in captures.columns if c.lower() not in ("blocked", "matched")]
+    return held.join(hits, ["asked_url", "asked_at"], "left").select(
+        *kept, F.col("matched").isNotNull().alias("blocked"),
         F.coalesce("matched", F.array().cast("array<string>")).alias("matched"))

@@ -33,6 +33,20 @@ def test_every_unit_is_packed_once_without_overlap(spark):
     assert pack_sequences(spark.createDataFrame([], "doc_id long, n long"), F.col("n")).count() == 0
 
 
+def test_texts_can_be_rebuilt_from_the_sequences(spark):
+    texts = ["é" * 30_000, "short", "", None, "x" * 2048]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = pack_sequences(docs, F.octet_length("text"), content=F.col("text").cast("binary")).orderBy("doc_id", "start").collect()
+    assert all(len(r.content or b"") == r.length for r in rows)
+    assert [b"".join(bytes(r.content or b"") for r in rows if r.doc_id == i) for i in range(5)] == [(t or "").encode() for t in texts]
+
+
+def test_rows_without_an_id_are_packed_in_many_groups(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(1000).alias("n"))
+    groups = pack_sequences(docs, F.col("n"), group_units=200_000).groupBy(F.shiftright("bin_id", 32).alias("group")).count()
+    assert groups.count() == 20 and groups.agg(F.max("count")).first()[0] < 400
+
+
 def test_packing_wastes_little():
     rng = random.Random(5)
     sizes = sorted((rng.randint(20, 3000) for _ in range(3000)), reverse=True)
@@ -87,6 +101,8 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     captures = spark.createDataFrame(rows, "id int, url string, t string, blocked boolean").withColumn("fetched_at", F.col("t").cast("timestamp"))
     got = {r.id: (r.blocked, r.matched) for r in filter_urls(captures, entries).collect()}
     assert got == {i: (bool(m), m) for i, (_, _, m) in enumerate(cases)}
+    named = captures.withColumns({"asked_url": F.col("id"), "asked_at": F.col("id"), "pattern": F.col("id"), "capture": F.col("id")})
+    assert filter_urls(named, entries).where("blocked and asked_url = id and asked_at = id and pattern = id and capture = id").count() == 6
     assert filter_urls(captures.limit(0), entries).count() == 0
     assert filter_urls(captures, entries.limit(0)).where("blocked").count() == 0
 
