@@ -1,6 +1,7 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
-Every stage takes the documents its predecessor kept.  ``run`` writes each stage's
+Every stage takes the documents its predecessor kept, with all their columns, whatever
+their names.  ``run`` writes each stage's
 result to the session's checkpoint directory and reads it back for the next.
 """
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.llm.decontamination import find_benchmark_windows
+from eventfold.llm.frames import put_back, set_apart
 from eventfold.llm.near_duplicates import near_duplicates
 from eventfold.llm.packing import pack_sequences
 from eventfold.llm.personal_data import redact
@@ -21,7 +23,7 @@ from eventfold.session import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     weights = train_quality(table(spark, folder, "documents"), table(spark, folder, "labels"), ~is_held_out())
-    return score_quality(docs, weights).where("score >= 0.5").select(docs.columns)
+    return put_back(score_quality(set_apart(docs, "text"), weights).where("score >= 0.5"), "text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    return find_benchmark_windows(docs, table(spark, folder, "benchmark")).where("size(hit_words) = 0").select(docs.columns)
+    found = find_benchmark_windows(set_apart(docs, "text"), table(spark, folder, "benchmark"))
+    return put_back(found.where("size(hit_words) = 0"), "text", docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +52,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Assign the documents, as bytes, to training sequences of several lengths."""
-    return pack_sequences(docs, F.octet_length("text"))
+    """Cut the texts into pieces of bytes and assign them to training sequences of several lengths.
+
+    The pieces with one ``bin_id``, in the order of ``bin_offset``, are the sequence.
+    """
+    return pack_sequences(docs, F.octet_length("text"), content=F.col("text").cast("binary"))
 
 
 STAGES = [
