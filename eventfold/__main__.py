@@ -12,10 +12,10 @@ import argparse
 import inspect
 import sys
 
-from eventfold.jobs import audits, log, mutations, projection, reports, streaming, summaries
+from eventfold.jobs import audits, authors, log, mutations, projection, reports, streaming, summaries
 from eventfold.session import build_session
 
-MODULES = (projection, mutations, log, reports, audits, summaries, streaming)
+MODULES = (projection, mutations, log, reports, audits, authors, summaries, streaming)
 
 
 def available_jobs() -> dict:

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("post_events", "post_snapshot", "post_tag_snapshot", "projection_checkpoint")
+TABLES = ("post_events", "post_snapshot", "post_tag_snapshot", "projection_checkpoint", "post_archive")
 
 
 def data_dir(scale: str) -> str:
