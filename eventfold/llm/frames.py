@@ -48,12 +48,13 @@ def add_columns(df: DataFrame, ddl: str, compute: Callable[[pa.RecordBatch], lis
 
 def set_apart(df: DataFrame, column: str) -> DataFrame:
     """(others, ``column``): all other columns in one, so that an operator's new columns can't clash with them."""
-    return df.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in df.columns if c != column]).alias("others"), F.col(f"`{column}`"))
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns) if c != column]
+    return df.select(F.struct(F.lit(0).alias("always"), *others).alias("others"), F.col(f"`{column}`"))
 
 
 def put_back(apart: DataFrame, column: str, columns: list[str]) -> DataFrame:
     """The original columns of a frame that ``set_apart`` made."""
-    return apart.select(*[F.col(f"`{c}`") if c == column else F.col("others").getField(c).alias(c) for c in columns])
+    return apart.select(*[F.col(f"`{c}`" if c == column else f"others.c{i}").alias(c) for i, c in enumerate(columns)])
 
 
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
