@@ -15,7 +15,9 @@ from eventfold.session import scratch_dir
 from eventfold.sources.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from eventfold.sources.tables import POST_SCHEMA
 from eventfold.streaming import projection as SP
-from eventfold.streaming.source import copy_stream
+from eventfold.streaming.source import copy_stream, quarantine_stream
+
+REJECT_SCHEMA = "position long, event_id string, type string, data binary, reason string"
 
 EVENT_STREAM_SOURCE_SQL = "SELECT position, event_id, type, data, landed_at FROM post_events"
 
@@ -56,7 +58,10 @@ def timed_micro_batches(spark: SparkSession, tables_dir: str, seconds: int = 2)
 
 def streaming_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rejected events as they land, once per position."""
-    return _follow(spark, tables_dir, "streaming_dead_letters", SP.Outputs(project=False), after_checkpoint=False).rejects()
+    TableSet(spark, tables_dir)
+    root = scratch_dir(spark, "streaming_dead_letters")
+    quarantine_stream(spark, _log(tables_dir), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(REJECT_SCHEMA).parquet(f"{root}/sink")
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.projection import project_post_tags, project_posts
 from eventfold.sources.tables import POST_SCHEMA, POST_TAG_SCHEMA
 from eventfold.streaming import projection as SP
+from eventfold.streaming.source import quarantine_stream
 from tests.logs import empty_links, empty_posts, events_df
 from tests.test_golden import POST_COLS, TAG_COLS, rows
 
@@ -51,6 +52,23 @@ def test_rejects_once_per_position(spark):
     assert got == [(0, "malformed_json"), (1, "missing_value")]
 
 
+def test_quarantine_holds_a_reject_once_across_batches_and_restarts(spark):
+    root = tempfile.mkdtemp(prefix="eventfold-stream-test-")
+    # Payloads made up to be rejected, but for the last one.
+    events = events_df(spark, [(0, "post_created", b"{bad"), (1, "post_deleted", b'{"data": {"post_id": "p1"}}'), (2, "post_viewed", b"{bad"),
+                               (3, "post_created", dict(post_id="p1"))])
+
+    def drain():
+        quarantine_stream(spark, f"{root}/log", f"{root}/sink", f"{root}/checkpoint", max_files_per_trigger=1).awaitTermination()
+        return sorted((r.position, r.reason, bytes(r.data)) for r in spark.read.parquet(f"{root}/sink").collect())
+
+    events.where("position = 0").coalesce(1).write.parquet(f"{root}/log")
+    events.where("position = 0").coalesce(1).write.mode("append").parquet(f"{root}/log")
+    assert drain() == [(0, "malformed_json", b"{bad")]
+    events.coalesce(1).write.mode("append").parquet(f"{root}/log")
+    assert drain() == [(0, "malformed_json", b"{bad"), (1, "missing_value", b'{"data": {"post_id": "p1"}}')]
+
+
 def _follow(spark, folder, checkpoint, state):
     processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
     SP.start_projection(spark, folder, checkpoint, processor).awaitTermination()
