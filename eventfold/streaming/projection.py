@@ -1,288 +1,125 @@
 """Follow the event log with Structured Streaming and keep post and post_tag current.
 
-Each micro-batch (``foreachBatch``):
-
-1. keeps envelopes above the checkpoint position and drops positions already
-   recorded by earlier batches (an anti-join against the recorded positions,
-   read only within the batch's position range);
-2. parses and validates the batch once (persisted), quarantines rejects;
-3. appends inserted post and link rows made by fresh positions;
-4. merges the batch's updates into the per-key latest-update tables (max by
-   position: order-independent and idempotent, so late and redelivered events
-   need no special path);
-5. writes the current post and post_tag tables as the stored rows joined with the
-   latest updates, plus the optional derived outputs (search-document actions,
-   row-level changes, hourly counts);
-6. commits the batch in the ledger.
-
-The state lives in Parquet tables, not in the state store, so it has no
-retention limit and survives the loss of any executor; a restart resumes from
-the stream checkpoint and the ledger.
+Every micro-batch appends its parsed events to one Parquet table: the accepted ones, and
+the rejected ones with their reason and original bytes.  The current tables are the stored
+tables with all accepted events folded in, when they are read.
+
+The fold takes the update with the highest position for each key, and one row for each
+inserting position.  So a micro-batch that is written twice, an event that is delivered
+again and one that lands late need no special treatment, and Spark's own stream checkpoint
+is all the record of progress there is.  A micro-batch costs what it brings, and a reader
+who asks for some posts reads only their events.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfold.functions import catalog as C
-from eventfold.functions.payload import utc_hour
-from eventfold.operators.log import drop_redelivered
-from eventfold.operators.parse import parse_payloads
-from eventfold.operators.projection import (
-    apply_updates, insert_rows, latest_updates, merge_latest)
-from eventfold.operators.quality import with_reason
+from eventfold.functions.payload import sanitize_description, utc_hour
+from eventfold.operators.projection import accepted, fold_links, fold_posts, pending_events
 from eventfold.plans import documents as D
 from eventfold.sources.envelope import stream_events
-from eventfold.sources.tables import POST_COLUMNS, POST_SCHEMA, POST_TAG_COLUMNS, POST_TAG_SCHEMA, conform
-from eventfold.streaming.ledger import INIT_BATCH, Ledger
-
-FACTS = "facts"
-ROWS, LINKS, SEEN, REJECTS = "post_row", "link_row", "seen", "reject"
-LATEST, UNLINKS, POST, POST_TAG = "latest", "unlinks", "post", "post_tag"
-DOCS, DOC_CHANGES, CHANGES, HOURLY = "docs", "doc_changes", "changes", "hourly"
-
-SEEN_SCHEMA = T.StructType([T.StructField("position", T.LongType())])
-REJECT_SCHEMA = T.StructType([
-    T.StructField("position", T.LongType()), T.StructField("event_id", T.StringType()),
-    T.StructField("type", T.StringType()), T.StructField("data", T.BinaryType()),
-    T.StructField("reason", T.StringType())])
-CHANGE_SCHEMA = T.StructType(list(POST_SCHEMA.fields) + [T.StructField("_change_type", T.StringType())])
-# The append-only facts of a micro-batch, one folder per kind: positions recorded,
-# rejected events, inserted post rows and inserted link rows.
-FACT_SCHEMA = T.StructType(
-    [T.StructField("position", T.LongType()), T.StructField("event_id", T.StringType()),
-     T.StructField("type", T.StringType()), T.StructField("data", T.BinaryType()),
-     T.StructField("reason", T.StringType())]
-    + list(POST_SCHEMA.fields) + [T.StructField("tag_id", T.StringType()), T.StructField("kind", T.StringType())])
-DOCS_SCHEMA = T.StructType([
-    T.StructField("post_id", T.StringType()), T.StructField("account_id", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("share_of", T.StringType()),
-    T.StructField("created_at", T.TimestampType()), T.StructField("description", T.StringType()),
-    T.StructField("publish_at", T.TimestampType()), T.StructField("tags", T.ArrayType(T.StringType()))])
-DOC_CHANGE_SCHEMA = T.StructType([T.StructField("action", T.StringType())] + list(DOCS_SCHEMA.fields))
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("type", T.StringType()),
-    T.StructField("events", T.LongType())])
-
-
-def _latest_schema(groups, keys) -> T.StructType:
-    value_types = {"description": T.StringType(), "status": T.StringType(),
-                   "publish_at": T.TimestampType(), "deleted_at": T.TimestampType()}
-    fields = [T.StructField(k, T.StringType()) for k in keys]
-    for g in groups:
-        fields += [T.StructField(f"{g.column}_position", T.LongType()),
-                   T.StructField(f"{g.column}_value", value_types[g.column])]
-    return T.StructType(fields)
-
-
-@dataclass
-class Outputs:
-    """What a micro-batch writes besides the recorded positions and the rejects.
-
-    ``project`` keeps post and post_tag current; ``documents`` (search-document
-    actions) and ``changes`` (row-level post changes) need it; ``hourly`` keeps
-    event-time counts per (hour, type).
-    """
+from eventfold.sources.tables import POST_COLUMNS
 
-    project: bool = True
-    documents: bool = False
-    changes: bool = False
-    hourly: bool = False
+EVENTS, ROW_CHANGES, DOCUMENT_CHANGES, HOURLY = "events", "row_changes", "document_changes", "hourly_counts"
+# ``rejected`` is the table's partition column, so rejected events lie in a folder of their own.
+EVENT_SCHEMA = ("position long, type string, post_id string, share_of string, status string, account_id string, tag_id string, "
+                "description string, created_at timestamp, publish_time timestamp, event_id string, data binary, reason string, "
+                "batch long, rejected boolean")
+HOURLY_SCHEMA = "window_start timestamp, type string, events long, batch long"
 
 
 class StreamingProjection:
-    """A ``foreachBatch`` function projecting micro-batches onto table-backed state."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, posts: DataFrame, links: DataFrame, after: int | None,
-                 types: tuple[str, ...] = C.KNOWN_TYPES, outputs: Outputs | None = None, compact_every: int = 8):
-        self.spark = spark
-        self.compact_every = compact_every
-        self.ledger = Ledger(spark, state_dir)
-        self.after = after
-        self.types = types
-        self.outputs = outputs or Outputs()
-        self.post_groups = C.restrict_groups(C.POST_UPDATE_GROUPS, types)
-        self.link_groups = C.restrict_groups(C.LINK_UPDATE_GROUPS, types)
-        self.latest_schema = _latest_schema(self.post_groups, ["post_id"])
-        self.unlinks_schema = _latest_schema(self.link_groups, ["post_id", "tag_id"])
-        if self.ledger.last_batch() is None:
-            self._initialize(posts, links)
-
-    # -- state -------------------------------------------------------------------------------
-    def _initialize(self, posts: DataFrame, links: DataFrame) -> None:
-        """Batch -1: the stored snapshot tables and empty state."""
-        L = self.ledger
-        # A name of its own: what a start that died before its commit left behind is never read.
-        b, a = INIT_BATCH, L.new_attempt()
-        empty = self.spark.createDataFrame
-        facts = [empty([], FACT_SCHEMA)]
-        if self.outputs.project:
-            facts += [_fact(conform(posts, POST_SCHEMA), ROWS), _fact(conform(links, POST_TAG_SCHEMA), LINKS)]
-        L.write(_union(facts), FACTS, b, a, partition_by="kind")
-        if self.outputs.project:
-            L.write(empty([], self.latest_schema), LATEST, b, a)
-            L.write(empty([], self.unlinks_schema), UNLINKS, b, a)
-            L.write(conform(posts, POST_SCHEMA), POST, b, a)
-            L.write(conform(links, POST_TAG_SCHEMA), POST_TAG, b, a)
-        if self.outputs.changes:
-            L.write(empty([], CHANGE_SCHEMA), CHANGES, b, a)
-        if self.outputs.documents:
-            L.write(D.search_documents(posts, links), DOCS, b, a)
-            L.write(empty([], DOC_CHANGE_SCHEMA), DOC_CHANGES, b, a)
-        if self.outputs.hourly:
-            L.write(empty([], HOURLY_SCHEMA), HOURLY, b, a)
-        L.commit(b, a)
-
-    def current(self, table: str, schema: T.StructType) -> DataFrame:
-        """The newest committed copy of a versioned table (post, post_tag, docs, hourly)."""
-        batch, attempt = self.ledger.last_batch()
-        return self.ledger.read_version(table, schema, batch, attempt)
-
-    def facts(self, kind: str, schema: T.StructType, extra: tuple[int, str] | None = None) -> DataFrame:
-        """Every committed fact of one kind (plus those of one pending attempt)."""
-        rows = self.ledger.read_all(FACTS, FACT_SCHEMA, extra=extra, compacted=True).where(F.col("kind") == kind)
-        return rows.select(*schema.fieldNames())
+    """A ``foreachBatch`` function that appends a micro-batch's events under ``folder``.
+
+    ``posts`` and ``links`` are the stored tables, which reflect all events up to position
+    ``after``.  ``publish`` lists functions of (projection, batch) to call after each append.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, posts: DataFrame, links: DataFrame, after: int,
+                 publish: tuple[Callable[[StreamingProjection, int], None], ...] = ()):
+        self.spark, self.folder, self.after, self.publish = spark, folder.rstrip("/"), after, publish
+        self._posts, self._links = posts, links
+        spark.createDataFrame([], EVENT_SCHEMA).write.mode("ignore").parquet(self.path(EVENTS))
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = pending_events(batch, self.after, keep=("event_id", "data"))
+        rejected = F.col("reason").isNotNull()
+        kept = [F.when(rejected, F.col(c)).alias(c) for c in ("event_id", "data")]
+        plain = ("position", "type", "post_id", "share_of", "status", "account_id", "tag_id", "created_at", "publish_time", "reason")
+        rows = parsed.select(*plain, sanitize_description(F.col("description")).alias("description"), *kept,
+                             F.lit(batch_id).cast("long").alias("batch"), rejected.alias("rejected"))
+        rows.write.mode("append").partitionBy("rejected").parquet(self.path(EVENTS))
+        for publish in self.publish:
+            publish(self, batch_id)
+
+    def events(self) -> DataFrame:
+        """Every appended event with its ``batch``."""
+        return self.spark.read.schema(EVENT_SCHEMA).parquet(self.path(EVENTS))
 
     def rejects(self) -> DataFrame:
-        return self.facts(REJECTS, REJECT_SCHEMA)
-
-    # -- one micro-batch ---------------------------------------------------------------------
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        L = self.ledger
-        stream = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream:
-            L.bind(stream)
-        committed, previous = L.position_of(batch_id)
-        if committed:
-            return
-        prev_batch, prev_attempt = previous
-        attempt = L.new_attempt()
-        envelopes = batch_df
-        if self.after is not None:
-            envelopes = envelopes.where(F.col("position") > F.lit(self.after))
-        envelopes = envelopes.persist()
-        try:
-            bounds = envelopes.agg(F.min("position"), F.max("position")).first()
-            if bounds[0] is None:
-                self._carry_forward(batch_id, attempt, prev_batch, prev_attempt)
-                return
-            self._apply(envelopes, bounds, batch_id, attempt, prev_batch, prev_attempt)
-        finally:
-            envelopes.unpersist()
-
-    def _carry_forward(self, batch_id, attempt, prev_batch, prev_attempt) -> None:
-        """A batch of old events only: record it with unchanged outputs."""
-        L = self.ledger
-        for table, schema in self._versioned():
-            L.write(L.read_version(table, schema, prev_batch, prev_attempt), table, batch_id, attempt)
-        for table, schema in self._appended():
-            L.write(self.spark.createDataFrame([], schema), table, batch_id, attempt)
-        L.commit(batch_id, attempt)
-
-    def _appended(self):
-        tables = [(FACTS, FACT_SCHEMA)]
-        if self.outputs.changes:
-            tables.append((CHANGES, CHANGE_SCHEMA))
-        if self.outputs.documents:
-            tables.append((DOC_CHANGES, DOC_CHANGE_SCHEMA))
-        return tables
-
-    def _versioned(self):
-        tables = []
-        if self.outputs.project:
-            tables += [(LATEST, self.latest_schema), (UNLINKS, self.unlinks_schema),
-                       (POST, POST_SCHEMA), (POST_TAG, POST_TAG_SCHEMA)]
-        if self.outputs.documents:
-            tables.append((DOCS, DOCS_SCHEMA))
-        if self.outputs.hourly:
-            tables.append((HOURLY, HOURLY_SCHEMA))
-        return tables
-
-    def _apply(self, envelopes, bounds, batch_id, attempt, prev_batch, prev_attempt) -> None:
-        L, spark = self.ledger, self.spark
-        seen = (self.facts(SEEN, SEEN_SCHEMA)
-                .where(F.col("position").between(F.lit(bounds[0]), F.lit(bounds[1]))))
-        fresh = drop_redelivered(envelopes).join(seen, "position", "left_anti").persist()
-        try:
-            known = fresh.where(F.col("type").isin(list(self.types)))
-            parsed = with_reason(parse_payloads(known, keep=("event_id", "data")), self.types).persist()
-            try:
-                self._write_batch(fresh, parsed, batch_id, attempt, prev_batch, prev_attempt)
-            finally:
-                parsed.unpersist()
-        finally:
-            fresh.unpersist()
-        compacting = self.compact_every > 0 and batch_id % self.compact_every == self.compact_every - 1
-        if compacting:
-            L.compact(FACTS, FACT_SCHEMA, batch_id, attempt, partition_by="kind",
-                      order_by=F.coalesce(F.col("position"), F.col("created_position")))
-        L.commit(batch_id, attempt, base=compacting)
-
-    def _write_batch(self, fresh, parsed, batch_id, attempt, prev_batch, prev_attempt) -> None:
-        L = self.ledger
-        valid = parsed.where(F.col("reason").isNull()).drop("data", "event_id")
-        facts = [_fact(fresh.select("position"), SEEN),
-                 _fact(parsed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), REJECTS)]
-        if self.outputs.project:
-            facts += [_fact(insert_rows(valid, C.POST_INSERT_TYPES, POST_SCHEMA, unique=True), ROWS),
-                      _fact(insert_rows(valid, C.LINK_INSERT_TYPES, POST_TAG_SCHEMA, unique=True), LINKS)]
-        L.write(_union(facts), FACTS, batch_id, attempt, partition_by="kind")
-        if self.outputs.hourly:
-            previous = L.read_version(HOURLY, HOURLY_SCHEMA, prev_batch, prev_attempt)
-            L.write(add_hourly_counts(previous, valid), HOURLY, batch_id, attempt)
-        if self.outputs.project:
-            self._project(valid, batch_id, attempt, prev_batch, prev_attempt)
-
-    def _project(self, valid, batch_id, attempt, prev_batch, prev_attempt) -> None:
-        L = self.ledger
-
-        latest = L.read_version(LATEST, self.latest_schema, prev_batch, prev_attempt)
-        if self.post_groups:
-            latest = merge_latest(latest, latest_updates(valid, self.post_groups, ["post_id"]),
-                                  self.post_groups, ["post_id"])
-        L.write(latest, LATEST, batch_id, attempt)
-        unlinks = L.read_version(UNLINKS, self.unlinks_schema, prev_batch, prev_attempt)
-        if self.link_groups:
-            unlinks = merge_latest(unlinks, latest_updates(valid, self.link_groups, ["post_id", "tag_id"]),
-                                   self.link_groups, ["post_id", "tag_id"])
-        L.write(unlinks, UNLINKS, batch_id, attempt)
-
-        latest = L.read_version(LATEST, self.latest_schema, batch_id, attempt)
-        unlinks = L.read_version(UNLINKS, self.unlinks_schema, batch_id, attempt)
-        rows = self.facts(ROWS, POST_SCHEMA, extra=(batch_id, attempt))
-        links = self.facts(LINKS, POST_TAG_SCHEMA, extra=(batch_id, attempt))
-        posts = apply_updates(rows, latest, self.post_groups, ["post_id"], POST_COLUMNS)
-        post_tags = apply_updates(links, unlinks, self.link_groups, ["post_id", "tag_id"], POST_TAG_COLUMNS)
-        L.write(posts, POST, batch_id, attempt)
-        L.write(post_tags, POST_TAG, batch_id, attempt)
-
-        posts = L.read_version(POST, POST_SCHEMA, batch_id, attempt)
-        post_tags = L.read_version(POST_TAG, POST_TAG_SCHEMA, batch_id, attempt)
-        if self.outputs.changes:
-            previous = L.read_version(POST, POST_SCHEMA, prev_batch, prev_attempt)
-            L.write(row_changes(previous, posts), CHANGES, batch_id, attempt)
-        if self.outputs.documents:
-            docs = D.search_documents(posts, post_tags)
-            L.write(docs, DOCS, batch_id, attempt)
-            before = L.read_version(DOCS, DOCS_SCHEMA, prev_batch, prev_attempt)
-            after = L.read_version(DOCS, DOCS_SCHEMA, batch_id, attempt)
-            L.write(D.document_changes(before, after), DOC_CHANGES, batch_id, attempt)
-
-
-def _fact(df: DataFrame, kind: str) -> DataFrame:
-    return conform(df.withColumn("kind", F.lit(kind)), FACT_SCHEMA)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        """The events that can't be applied, once for each position."""
+        return self.events().where("rejected").select("position", "event_id", "type", "data", "reason").dropDuplicates(["position"])
+
+    def tables(self, up_to: int | None = None, touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """post and post_tag after micro-batch ``up_to`` (the last one if None), for the post_ids in ``touched`` (all if None)."""
+        events = self.events().where("not rejected")
+        if up_to is not None:
+            events = events.where(F.col("batch") <= up_to)
+        posts, links = self._posts, self._links
+        if touched is not None:
+            posts, links, events = (x.join(touched, "post_id", "left_semi") for x in (posts, links, events))
+        return fold_posts(posts, events), fold_links(links, events)
+
+    def around(self, batch: int) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+        """Both tables before and after a micro-batch, for the posts that it names."""
+        touched = self.events().where(~F.col("rejected") & (F.col("batch") == batch)).select("post_id").distinct()
+        return self.tables(batch - 1, touched), self.tables(batch, touched)
+
+    def drain(self, log: str, max_files_per_trigger: int | None = None) -> None:
+        """Apply everything that has landed in ``log`` since the last drain, also one before a restart."""
+        self.start(log, {"availableNow": True}, max_files_per_trigger).awaitTermination()
+
+    def start(self, log: str, trigger: dict, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        return (stream_events(self.spark, log, max_files_per_trigger=max_files_per_trigger).writeStream.foreachBatch(self)
+                .option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start())
+
+
+def _append(projection: StreamingProjection, changes: DataFrame, table: str, batch: int) -> None:
+    changes.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(projection.path(table))
+
+
+def publish_row_changes(projection: StreamingProjection, batch: int) -> None:
+    """Append the changes that a micro-batch makes to rows of the post table."""
+    (before, _), (after, _) = projection.around(batch)
+    _append(projection, row_changes(before, after), ROW_CHANGES, batch)
+
+
+def publish_document_changes(projection: StreamingProjection, batch: int) -> None:
+    """Append the search documents that a micro-batch changes or removes."""
+    before, after = projection.around(batch)
+    _append(projection, D.document_changes(D.search_documents(*before), D.search_documents(*after)), DOCUMENT_CHANGES, batch)
+
+
+def published(projection: StreamingProjection, table: str, key: list[str]) -> DataFrame:
+    """The changes in ``table``, without the copies left by a micro-batch that ran twice."""
+    return projection.spark.read.parquet(projection.path(table)).dropDuplicates(["batch", *key])
+
+
+def current_documents(documents: DataFrame, changes: DataFrame) -> DataFrame:
+    """``documents`` brought up to date by published document changes."""
+    fields = F.struct("action", *D.DOC_FIELDS, "tags")
+    latest = changes.groupBy("post_id").agg(F.max_by(fields, "batch").alias("r")).select("post_id", "r.*")
+    kept = documents.join(latest, "post_id", "left_anti")
+    return kept.unionByName(latest.where(F.col("action") == D.UPSERT).drop("action")).select(*D.DOC_COLUMNS)
 
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -296,27 +133,47 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select(F.explode(images).alias("c")).select("c.r.*", F.col("c.t").alias("_change_type"))
 
 
-def add_hourly_counts(previous: DataFrame, valid: DataFrame) -> DataFrame:
-    """Add a batch's fresh accepted events with a readable created_at to per (hour, type) counts."""
-    batch = (valid.where(F.col("created_at").isNotNull())
-             .groupBy(utc_hour("created_at").alias("window_start"), "type")
-             .agg(F.count(F.lit(1)).alias("events")))
-    return (previous.unionByName(batch).groupBy("window_start", "type")
-            .agg(F.sum("events").cast("long").alias("events")))
+def count_hours(spark: SparkSession, log: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count accepted events by type and hour of their own time, and return the counts so far.
 
+    Spark's streaming state remembers the positions that were counted.  Each micro-batch
+    appends what it adds, so late events raise the counts of earlier hours.
+    """
+    valid = accepted(pending_events(stream_events(spark, log, max_files_per_trigger=max_files_per_trigger), None))
+    fresh = valid.where(F.col("created_at").isNotNull()).select("position", "type", utc_hour("created_at").alias("window_start")).dropDuplicates(["position"])
 
-def start_projection(spark: SparkSession, source_dir: str, checkpoint_location: str,
-                     processor: StreamingProjection, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start following ``source_dir`` with ``processor`` as the micro-batch function.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start", "type").agg(F.count(F.lit(1)).alias("events"))
+        counts.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{folder}/{HOURLY}")
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger``: e.g.
-    ``{"processingTime": "30 seconds"}`` flushes waiting files every 30 seconds
-    (no batch runs when nothing arrived) and ``{"availableNow": True}`` drains the
-    backlog and stops.
-    """
-    stream = stream_events(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(processor)
-              .option("checkpointLocation", checkpoint_location)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    spark.createDataFrame([], HOURLY_SCHEMA).write.mode("ignore").parquet(f"{folder}/{HOURLY}")
+    (fresh.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(f"{folder}/{HOURLY}").dropDuplicates(["batch", "window_start", "type"])
+    return counts.groupBy("window_start", "type").agg(F.sum("events").alias("events"))
+
+
+def _view(base: str, events: str, columns: list[str], key: list[str], inserts: tuple[str, ...], groups: tuple[C.UpdateGroup, ...]) -> str:
+    """SQL of a table with all appended events folded in."""
+    def names(types: tuple[str, ...]) -> str:
+        return ", ".join(f"'{t}'" for t in types)
+
+    sources, keys = {g.column: g for g in groups}, ", ".join(key)
+    latest = ", ".join(f"max(struct(position, {g.source} AS value)) FILTER (WHERE type IN ({names(g.types)})) AS {g.column}" for g in groups)
+    # An inserted row has only what its own event carries.
+    carried = {"created_position": "position", "description": "NULL", "publish_at": "NULL", "deleted_at": "NULL"}
+    made = ", ".join(f"{carried.get(c, c)} AS {c}" for c in columns)
+    shown = ", ".join(f"CASE WHEN u.{c}.position > r.created_position THEN u.{c}.value ELSE r.{c} END AS {c}" if c in sources else f"r.{c}" for c in columns)
+    return f"""WITH latest AS (SELECT {keys}, {latest} FROM {events} WHERE NOT rejected GROUP BY {keys}),
+rows AS (SELECT {", ".join(columns)} FROM {base}
+  UNION ALL SELECT DISTINCT {made} FROM {events} WHERE NOT rejected AND type IN ({names(inserts)}))
+SELECT {shown} FROM rows r LEFT JOIN latest u ON {" AND ".join(f"r.{k} = u.{k}" for k in key)}"""
+
+
+def post_view(base: str, events: str) -> str:
+    """SQL for the current post table over a stored one and the appended events."""
+    return _view(base, events, POST_COLUMNS, ["post_id"], C.POST_INSERT_TYPES, C.POST_UPDATE_GROUPS)
+
+
+def post_tag_view(base: str, events: str) -> str:
+    """SQL for the current post_tag table."""
+    return _view(base, events, ["post_id", "tag_id", "created_position", "deleted_at"], ["post_id", "tag_id"], C.LINK_INSERT_TYPES, C.LINK_UPDATE_GROUPS)

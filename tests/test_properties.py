@@ -71,13 +71,13 @@ def test_random_micro_batches_equal_replay(spark):
     rnd.shuffle(arrival)
     cuts = sorted(rnd.sample(range(1, len(arrival)), 3))
     state = tempfile.mkdtemp(prefix="eventfold-prop-")
-    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1, compact_every=2)
+    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
     for batch_id, (a, b) in enumerate(zip([0] + cuts, cuts + [len(arrival)])):
         processor(events_df(spark, arrival[a:b]), batch_id)
     events = events_df(spark, log)
-    assert rows(processor.current(SP.POST, POST_SCHEMA), POST_COLS) == \
+    assert rows(processor.tables()[0], POST_COLS) == \
         rows(project_posts(empty_posts(spark), events, -1), POST_COLS)
-    assert rows(processor.current(SP.POST_TAG, POST_TAG_SCHEMA), TAG_COLS) == \
+    assert rows(processor.tables()[1], TAG_COLS) == \
         rows(project_post_tags(empty_links(spark), events, -1), TAG_COLS)
 
 

@@ -2,14 +2,18 @@
 batch give the batch replay."""
 
 import tempfile
+import time
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventfold.operators.projection import project_post_tags, project_posts
-from eventfold.sources.tables import POST_SCHEMA, POST_TAG_SCHEMA
+from eventfold.plans.documents import search_documents
+from eventfold.plans.history import apply_changes
 from eventfold.streaming import projection as SP
+from eventfold.streaming.service import Service
 from eventfold.streaming.source import quarantine_stream
 from tests.logs import empty_links, empty_posts, events_df
 from tests.test_golden import POST_COLS, TAG_COLS, rows
@@ -18,25 +22,29 @@ from tests.test_golden import POST_COLS, TAG_COLS, rows
 def test_batches_in_any_order_equal_replay(spark):
     events = events_df(spark)
     state = tempfile.mkdtemp(prefix="eventfold-stream-test-")
-    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1,
-                                       outputs=SP.Outputs(documents=True, changes=True, hourly=True),
-                                       compact_every=2)
+    publish = (SP.publish_row_changes, SP.publish_document_changes)
+    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1, publish)
     late_first = [events.where("position >= 12"), events.where("position < 6"),
                   events.where("position >= 6 AND position < 12").unionByName(events.where("position = 3"))]
     for batch_id, batch in enumerate(late_first):
         processor(batch, batch_id)
+    # The same batch again, as after a failure, and a later one that brings nothing new.
     processor(late_first[2], 2)
     processor(events.where("position = 17"), 3)
     expected_posts = project_posts(empty_posts(spark), events, -1)
     expected_links = project_post_tags(empty_links(spark), events, -1)
-    assert rows(processor.current(SP.POST, POST_SCHEMA), POST_COLS) == rows(expected_posts, POST_COLS)
-    assert rows(processor.current(SP.POST_TAG, POST_TAG_SCHEMA), TAG_COLS) == rows(expected_links, TAG_COLS)
-    restarted = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
-    assert restarted.ledger.last_batch()[0] == 3
-    changes = processor.ledger.read_all(SP.CHANGES, SP.CHANGE_SCHEMA, keep_batch=True)
-    assert changes.where(F.col("batch") == 3).count() == 0
-    bases = processor.ledger.commits().where("base").select("batch").collect()
-    assert sorted(r.batch for r in bases) == [1, 3]
+    posts, links = processor.tables()
+    assert rows(posts, POST_COLS) == rows(expected_posts, POST_COLS)
+    assert rows(links, TAG_COLS) == rows(expected_links, TAG_COLS)
+    changes = SP.published(processor, SP.ROW_CHANGES, ["created_position", "_change_type"])
+    assert changes.where("batch = 3").count() == 0
+    replica = empty_posts(spark)
+    for batch_id in range(3):
+        replica = apply_changes(replica, changes.where(F.col("batch") == batch_id))
+    assert rows(replica, POST_COLS) == rows(expected_posts, POST_COLS)
+    documents = search_documents(expected_posts, expected_links)
+    kept = SP.current_documents(documents.limit(0), SP.published(processor, SP.DOCUMENT_CHANGES, ["post_id"]))
+    assert sorted(kept.collect(), key=str) == sorted(documents.collect(), key=str)
     assert processor.rejects().count() == 0
 
 
@@ -44,8 +52,7 @@ def test_rejects_once_per_position(spark):
     bad = [(0, "post_created", b"{bad"), (1, "post_deleted", b'{"data": {"post_id": "p1"}}')]
     events = events_df(spark, bad)
     state = tempfile.mkdtemp(prefix="eventfold-stream-test-")
-    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), None,
-                                       outputs=SP.Outputs(project=False))
+    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
     processor(events, 0)
     processor(events, 1)
     got = sorted((r.position, r.reason) for r in processor.rejects().collect())
@@ -69,30 +76,70 @@ def test_quarantine_holds_a_reject_once_across_batches_and_restarts(spark):
     assert drain() == [(0, "malformed_json", b"{bad"), (1, "missing_value", b'{"data": {"post_id": "p1"}}')]
 
 
-def _follow(spark, folder, checkpoint, state):
-    processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
-    SP.start_projection(spark, folder, checkpoint, processor).awaitTermination()
-    return rows(processor.current(SP.POST, POST_SCHEMA), POST_COLS)
-
-
-def test_restarts_continue_or_are_refused(spark, monkeypatch):
+def test_a_restart_repeats_a_batch_that_died(spark):
     events, root = events_df(spark), tempfile.mkdtemp(prefix="eventfold-stream-test-")
     log, state = f"{root}/log", f"{root}/state"
-    with monkeypatch.context() as broken:
-        # A start that dies just before its first commit.
-        broken.setattr(SP.Ledger, "commit", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1)
+
+    def follow(*publish):
+        processor = SP.StreamingProjection(spark, state, empty_posts(spark), empty_links(spark), -1, publish)
+        processor.drain(log, max_files_per_trigger=1)
+        return processor
+
     events.where("position < 9").write.parquet(log)
-    _follow(spark, log, f"{root}/checkpoint", state)
+    follow()
     events.where("position >= 9").write.mode("append").parquet(log)
-    with monkeypatch.context() as broken:
-        # A batch that dies between its table writes is done again after the restart.
-        write = SP.Ledger.write
-        broken.setattr(SP.Ledger, "write", lambda self, df, table, *a, **k: write(self, df, table, *a, **k) if table != SP.POST_TAG else 1 / 0)
-        with pytest.raises(StreamingQueryException):
-            _follow(spark, log, f"{root}/checkpoint", state)
-    want = rows(project_posts(empty_posts(spark), events, -1), POST_COLS)
-    assert _follow(spark, log, f"{root}/checkpoint", state) == want
-    with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
-        _follow(spark, log, f"{root}/other-checkpoint", state)
+    with pytest.raises(StreamingQueryException):
+        # Fails after the batch's events are written, before Spark records the batch.
+        follow(lambda *_: 1 / 0)
+    posts, links = follow().tables()
+    assert rows(posts, POST_COLS) == rows(project_posts(empty_posts(spark), events, -1), POST_COLS)
+    assert rows(links, TAG_COLS) == rows(project_post_tags(empty_links(spark), events, -1), TAG_COLS)
+
+
+def test_hours_count_late_events_once(spark):
+    events, root = events_df(spark), tempfile.mkdtemp(prefix="eventfold-stream-test-")
+    events.where("position >= 5").write.parquet(f"{root}/log")
+    first = SP.count_hours(spark, f"{root}/log", f"{root}/state")
+    assert sum(r.events for r in first.collect()) == 13
+    events.where("position < 7").write.mode("append").parquet(f"{root}/log")
+    counts = {r.type: r.events for r in SP.count_hours(spark, f"{root}/log", f"{root}/state").collect()}
+    assert sum(counts.values()) == 18 and counts["post_created"] == 3 and counts["post_description_edited"] == 4
+
+
+def test_service_keeps_tables_current_by_name(spark):
+    root, events = tempfile.mkdtemp(prefix="eventfold-service-test-"), events_df(spark)
+    log, database = f"{root}/log", f"service_{uuid.uuid4().hex}"
+    # Two payloads made up to be rejected.
+    bad = events_df(spark, [(30, "post_created", b"{bad"), (31, "post_deleted", b"\xff")])
+
+    def service(seconds=0.0):
+        return Service(spark, log, f"{root}/state", empty_posts(spark), empty_links(spark), -1, "posts", database, seconds)
+
+    def equal_replay(landed):
+        assert rows(spark.table(f"{database}.post"), POST_COLS) == rows(project_posts(empty_posts(spark), landed, -1), POST_COLS)
+        assert rows(spark.table(f"{database}.post_tag"), TAG_COLS) == rows(project_post_tags(empty_links(spark), landed, -1), TAG_COLS)
+
+    first = events.where("position % 3 > 0")
+    first.coalesce(1).write.parquet(log)
+    running = service(seconds=3).start()
+    began = time.time()
+    running.catch_up()
+    assert time.time() - began >= 3
+    equal_replay(first)
+    events.where("position < 8").unionByName(bad).coalesce(1).write.mode("append").parquet(log)
+    running.catch_up()
+    equal_replay(first.unionByName(events.where("position < 8")))
+    running.stop()
+    events.where("position >= 8").coalesce(1).write.mode("append").parquet(log)
+    again = service().start()
+    again.catch_up()
+    again.stop()
+    equal_replay(events)
+    assert sorted((r.position, r.reason) for r in again.projection.rejects().collect()) == [(30, "malformed_json"), (31, "invalid_utf8")]
+    batches = again.projection.events().select("batch").distinct().count()
+    still = service().start()
+    still.catch_up()
+    still.stop()
+    equal_replay(events)
+    assert still.projection.events().select("batch").distinct().count() == batches == 3
+    assert spark.read.parquet(still.checkpoints).where("stream_name = 'posts'").agg(F.max("last_position")).first()[0] == 18
