@@ -17,11 +17,11 @@ import argparse
 import inspect
 import sys
 
-from eventfold.jobs import audits, authors, log, mutations, projection, reports, streaming, summaries
+from eventfold.jobs import audits, authors, log, mutations, projection, recovery, reports, search, streaming, summaries
 from eventfold.session import build_session
 from eventfold.streaming.service import FLUSH_SECONDS
 
-MODULES = (projection, mutations, log, reports, audits, authors, summaries, streaming)
+MODULES = (projection, mutations, log, reports, audits, authors, summaries, streaming, recovery, search)
 
 
 def available_jobs() -> dict:

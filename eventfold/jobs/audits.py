@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions import catalog as C
 from eventfold.jobs.reports import UPDATE_OUTCOMES_SQL, update_outcomes
-from eventfold.jobs.sql_fragments import PARSED_EVENTS_CTE, post_tag_table_cte
+from eventfold.jobs.sql_fragments import PARSED_EVENTS_CTE, post_table_cte, post_tag_table_cte
 from eventfold.jobs.tableset import TableSet
 from eventfold.operators import projection as P
 from eventfold.plans import audits as A
@@ -50,6 +50,13 @@ def compact_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_events(spark, path)
 
 
+def edited_after_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares whose original post got another description since, so that people spread text they never saw."""
+    t = TableSet(spark, tables_dir)
+    types = (*C.POST_INSERT_TYPES, C.POST_DESCRIPTION_EDITED)
+    return A.edited_after_share(t.posts, P.accepted(P.pending_events(t.events, t.last_position, types)))
+
+
 LINK_CHURN_SQL = f"""WITH {PARSED_EVENTS_CTE},{post_tag_table_cte()},
 removals AS (
   SELECT post_id, tag_id, count(DISTINCT position) AS n FROM pending WHERE type = 'tag_dissociated' GROUP BY ALL
@@ -111,3 +118,22 @@ kept AS (
 )
 SELECT position, any_value(event_id) AS event_id, any_value(type) AS type, any_value(data) AS data, min(landed_at) AS landed_at
 FROM post_events WHERE position IN (SELECT position FROM kept) GROUP BY position"""
+
+EDITED_AFTER_SHARE_SQL = f"""WITH {PARSED_EVENTS_CTE},{post_table_cte()},
+edits AS (SELECT position, post_id, translate(description, '''\\', '^^') AS description FROM pending WHERE type = 'post_description_edited'),
+shared AS (
+  SELECT s.position, s.post_id, s.account_id, s.share_of, max(r.created_position) AS created_position
+  FROM pending s JOIN post_table_rows r ON r.post_id = s.share_of AND r.created_position < s.position
+  WHERE s.type = 'post_share_created' GROUP BY ALL
+),
+compared AS (
+  SELECT s.*, p.description AS description_now, r.description AS stored_description,
+    (SELECT max(position) FROM edits e WHERE e.post_id = s.share_of AND e.position < s.position AND e.position > s.created_position) AS edit,
+    (SELECT count(*) FROM edits e WHERE e.post_id = s.share_of AND e.position > s.position) AS edits
+  FROM shared s JOIN post_table p USING (created_position) JOIN post_table_rows r USING (created_position)
+)
+SELECT * FROM (
+  SELECT c.position, c.post_id, c.account_id, c.share_of,
+    CASE WHEN edit IS NULL THEN stored_description ELSE e.description END AS description_then, description_now, edits
+  FROM compared c LEFT JOIN edits e ON e.position = c.edit
+) WHERE description_then IS DISTINCT FROM description_now"""

@@ -42,3 +42,24 @@ def rank_within_key(df: DataFrame, key: str, order: str = "position", bucket: in
             .withColumn(f"previous_{order}", F.coalesce(F.col("_local_prev"), F.col("_carry")))
             .withColumn(f"next_{order}", F.coalesce(F.col("_local_next"), F.col("_following")))
             .drop("_bucket", "_local_seq", "_local_prev", "_local_next", "_offset", "_carry", "_following"))
+
+
+_COMBINE = {"max": F.greatest, "min": F.least, "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))}
+
+
+def earlier_in_key(df: DataFrame, keys: list[str], items: dict[str, tuple[str, str]], order: str = "position",
+                   bucket: int = POSITION_BUCKET) -> DataFrame:
+    """Add aggregates over the rows of the same key at lower ``order``.
+
+    ``items`` maps each new column to ("max", "min" or "sum", column).  Rows at the same
+    position don't see each other.  Without keys all rows form one sequence.  ``df`` is read
+    twice, so store it first if it is costly to make.
+    """
+    rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*keys, "_bucket").agg(*[getattr(F, how)(column).alias(f"_{name}") for name, (how, column) in items.items()])
+               .select(*keys, "_bucket", *[getattr(F, how)(f"_{name}").over(before).alias(f"_{name}") for name, (how, _) in items.items()]))
+    local = rows.select("*", *[getattr(F, how)(column).over(inside).alias(name) for name, (how, column) in items.items()])
+    both = local.join(carried, [*keys, "_bucket"])
+    return both.select(*df.columns, *[_COMBINE[how](F.col(name), F.col(f"_{name}")).alias(name) for name, (how, _) in items.items()])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions import catalog as C
-from eventfold.functions.payload import STRICT_QUOTES, decode_payload, utc_date
+from eventfold.functions.payload import STRICT_QUOTES, decode_payload, sanitize_description, utc_date
+from eventfold.operators.sequence import earlier_in_key
+from eventfold.session import stored
 from eventfold.operators.log import drop_redelivered
 from eventfold.operators.sequence import rank_within_key
 
@@ -82,3 +84,31 @@ def compact_log(events: DataFrame, pending: DataFrame, outcomes: DataFrame) -> D
     inserts = pending.where(F.col("type").isin([*C.POST_INSERT_TYPES, *C.LINK_INSERT_TYPES])).select("position")
     kept = inserts.union(outcomes.where("outcome = 'applied'").select("position"))
     return drop_redelivered(events.join(kept, "position", "left_semi"))
+
+
+def edited_after_share(posts: DataFrame, valid: DataFrame) -> DataFrame:
+    """Shares whose shared post has another description now than when it was shared.
+
+    ``posts`` is the stored table and ``valid`` holds the accepted events since.  A share
+    refers to the newest row of the shared post at that time.
+    """
+    edit = F.when(F.col("type") == C.POST_DESCRIPTION_EDITED, F.struct("position", sanitize_description(F.col("description")).alias("text")))
+    row = F.struct("position", F.lit(None).cast("string").alias("text"))
+    events = valid.where(F.col("type").isin(C.POST_DESCRIPTION_EDITED, *C.POST_INSERT_TYPES)).dropDuplicates(["position"])
+    made = F.when(F.col("type") != C.POST_DESCRIPTION_EDITED, row)
+    changes = events.select("position", "post_id", edit.alias("edit"), made.alias("row"), edit.isNotNull().cast("long").alias("edits"))
+    old = posts.where("post_id is not null").select(
+        F.col("created_position").alias("position"), "post_id", F.struct(F.col("created_position").alias("position"), F.col("description").alias("text")).alias("row"))
+    shares = events.where((F.col("type") == C.POST_SHARE_CREATED) & F.col("share_of").isNotNull()).select(
+        "position", F.col("share_of").alias("post_id"), F.struct("post_id", "account_id").alias("share"))
+    rows = stored(changes.unionByName(old, True).unionByName(shares, True), "shares-and-edits")
+    then = earlier_in_key(rows, ["post_id"], {"row_then": ("max", "row"), "edit_then": ("max", "edit"), "edits_then": ("sum", "edits")})
+    now = stored(rows.groupBy("post_id").agg(F.max("edit").alias("edit_now"), F.sum("edits").alias("edits_now")), "latest-edits")
+    shared = then.where("share is not null and row_then is not null").join(now, "post_id")
+
+    def text(last_edit: str) -> Column:
+        return F.when(F.col(last_edit)["position"] > F.col("row_then")["position"], F.col(last_edit)["text"]).otherwise(F.col("row_then")["text"])
+
+    return shared.select("position", "share.*", F.col("post_id").alias("share_of"), text("edit_then").alias("description_then"),
+                         text("edit_now").alias("description_now"), (F.coalesce("edits_now", F.lit(0)) - F.col("edits_then")).alias("edits")
+                         ).where("not description_then <=> description_now")

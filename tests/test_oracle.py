@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, data_dir, duck
 
-MODULES = ["projection", "log", "mutations", "reports", "summaries", "audits", "authors", "streaming"]
+MODULES = ["projection", "log", "mutations", "reports", "summaries", "audits", "authors", "streaming", "recovery", "search"]
 
 
 def _cases():
