@@ -30,7 +30,6 @@ def landing(spark, *deliveries):
 def test_events_wait_for_earlier_positions(spark):
     seen = "post_viewed"
     log = landing(spark, [(1, seen, {}), (3, seen, {})], [(4, seen, {}), (3, seen, {})], [(2, seen, {})], [(6, seen, {}), (5, seen, {})], [(8, seen, {})])
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = delivery.release_times(log, 1).select("position", *[((F.unix_seconds(c) - int(LANDED.timestamp())) / 3600).alias(c) for c in ("landed_at", "released_at")])
     assert sorted(map(tuple, got.collect())) == [(1, 0, 0), (2, 2, 2), (3, 0, 2), (4, 1, 2), (5, 3, 3), (6, 3, 3), (8, 4, None)]
     assert delivery.release_times(log, 0).where("released_at is not null").count() == 0
@@ -48,7 +47,7 @@ def test_updates_are_tried_again_until_parked(spark):
     log = landing(spark, [(2, edit, text("a")), (4, edit, text("b")), (5, edit, text("c")), (6, create, b"{bad")], [(1, create, new("a"))], [], [],
                   [(8, edit, text("c"))], [(3, create, new("b"))], [(7, create, new("c"))], [(9, "tag_dissociated", dict(post_id="a", tag_id="t"))])
     got = delivery.try_outcomes(log, pending_events(log, -1, keep=("landed_at",)), empty_posts(spark), empty_links(spark))
-    # Five different deliveries landed, as two are empty.
+    # Six deliveries landed, as two of the eight are empty.
     found = {r.position: (r.retries, r.outcome, r.reason) for r in got.collect()}
     assert found == {1: (0, "applied", None), 2: (1, "applied", None), 3: (0, "applied", None), 4: (3, "applied", None), 5: (5, "parked", "no_target"),
                      6: (5, "parked", "malformed_json"), 7: (0, "applied", None), 8: (2, "applied", None), 9: (0, "waiting", "no_target")}
