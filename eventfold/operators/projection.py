@@ -76,17 +76,6 @@ def latest_updates(events: DataFrame, groups: tuple[C.UpdateGroup, ...], keys: l
         F.col(f"{g.column}.p").alias(f"{g.column}_position"), F.col(f"{g.column}.v").alias(f"{g.column}_value"))])
 
 
-def merge_latest(a: DataFrame, b: DataFrame, groups: tuple[C.UpdateGroup, ...], keys: list[str]) -> DataFrame:
-    """Combine two ``latest_updates`` results: per key and group, the higher position wins."""
-    both = a.unionByName(b)
-    aggs = [F.max(F.when(F.col(f"{g.column}_position").isNotNull(),
-                         F.struct(F.col(f"{g.column}_position").alias("p"),
-                                  F.col(f"{g.column}_value").alias("v")))).alias(g.column) for g in groups]
-    reduced = both.groupBy(*keys).agg(*aggs)
-    return reduced.select(*keys, *[c for g in groups for c in (
-        F.col(f"{g.column}.p").alias(f"{g.column}_position"), F.col(f"{g.column}.v").alias(f"{g.column}_value"))])
-
-
 def _applies(update_position: Column, created_position: Column, order: str, batch_size: int) -> Column:
     if order == LOG_ORDER:
         return update_position > created_position
