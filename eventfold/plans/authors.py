@@ -22,6 +22,18 @@ def share_links(posts: DataFrame) -> DataFrame:
             .where("source != target").groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
+def _pass_on(state: DataFrame, weights: DataFrame, spread: float) -> DataFrame:
+    """The state after one round; what was passed on in the round before is kept as ``before``.
+
+    Nothing is broadcast, as that would send all authors through the driver in each round.
+    """
+    held = state.select(F.col("account_id").alias("source"), (F.col("passed") + spread).alias("influence"))
+    passed = (weights.join(held.hint("merge"), "source").groupBy(F.col("target").alias("account_id"))
+              .agg((FOLLOWED * F.sum(F.col("weight") * F.col("influence"))).alias("next")))
+    return state.join(passed.hint("merge"), "account_id", "left").select(
+        "account_id", "shares_received", F.coalesce("next", F.lit(0.0)).alias("passed"), F.col("passed").alias("before"))
+
+
 def author_influence(posts: DataFrame) -> DataFrame:
     """(account_id, shares_received, influence) of every author.
 
@@ -40,11 +52,7 @@ def author_influence(posts: DataFrame) -> DataFrame:
                                   F.lit(1 / max(1, count)).alias("passed")), "author-influence")
     spread = 0.0
     for _ in range(MAX_ROUNDS if count else 0):
-        held = state.select(F.col("account_id").alias("source"), (F.col("passed") + spread).alias("influence"))
-        passed = (weights.join(held, "source").groupBy(F.col("target").alias("account_id"))
-                  .agg((FOLLOWED * F.sum(F.col("weight") * F.col("influence"))).alias("next")))
-        state = stored(state.join(passed, "account_id", "left").select(
-            "account_id", "shares_received", F.coalesce("next", F.lit(0.0)).alias("passed"), F.col("passed").alias("before")), "author-influence")
+        state = stored(_pass_on(state, weights, spread), "author-influence")
         total, change = state.agg(F.sum("passed"), F.sum(F.abs(F.col("passed") - F.col("before")))).first()
         spread = (1 - total) / count
         if change < TOLERANCE:

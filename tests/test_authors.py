@@ -5,11 +5,12 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from eventfold.plans.authors import author_influence
+from eventfold.plans.authors import _pass_on, author_influence
 from eventfold.plans.erasure import posts_of, without_author
 from eventfold.plans.related import related_tags
 from eventfold.sources.tables import POST_SCHEMA
 from tests.logs import events_df
+from tests.test_plans import plan_text
 
 
 def posts_df(spark, rows):
@@ -62,3 +63,10 @@ def test_related_tags_of_repeated_and_missing_tags(spark):
     rows = [(["a", "b", "a", None],), (["b", "a"],), (["a", "c"],), (None,), ([],), ([None],), (["c", "a"],), (["d"],)]
     got = [tuple(r) for r in related_tags(spark.createDataFrame(rows, "tags array<string>")).orderBy("tag_id", "rank").collect()]
     assert got == [("a", 1, "b", 2, 0.5), ("a", 2, "c", 2, 0.5), ("b", 1, "a", 2, 0.5), ("c", 1, "a", 2, 0.5)]
+
+
+def test_rounds_of_influence_broadcast_nothing(spark):
+    state = spark.createDataFrame([("a", 1, 0.5), ("b", 0, 0.5)], "account_id string, shares_received long, passed double")
+    after = _pass_on(state, spark.createDataFrame([("b", "a", 1.0)], "source string, target string, weight double"), 0.1)
+    assert {(r.account_id, round(r.passed, 9), r.before) for r in after.collect()} == {("a", 0.51, 0.5), ("b", 0, 0.5)}
+    assert "Broadcast" not in plan_text(after)
