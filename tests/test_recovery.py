@@ -10,11 +10,13 @@ from eventfold.plans import delivery, undo
 from eventfold.plans.audits import edited_after_share
 from eventfold.plans.documents import DELETE, UPSERT
 from eventfold.plans.history import time_travel, time_travel_links
-from eventfold.plans.saved_states import SavedStates
+from eventfold.plans.saved_states import SavedStates, _row_updates, _state
 from eventfold.plans.search import SearchIndex, short_texts
 from eventfold.session import scratch_dir
+from eventfold.sources.tables import POST_SCHEMA
 from tests.logs import LANDED, empty_links, empty_posts, events_df
 from tests.test_golden import POST_COLS, TAG_COLS, rows
+from tests.test_plans import plan_text
 
 
 def landing(spark, *deliveries):
@@ -101,3 +103,13 @@ def test_an_updated_index_answers_like_a_new_one(spark):
     assert got == SearchIndex.build(new).search(searches, 2).orderBy("search", "rank").collect()
     assert [(r.search, r.rank, r.post_id) for r in got] == [("fox owl", 1, "e"), ("fox owl", 2, "f"), ("été", 1, "b")]
     assert SearchIndex.build(old.limit(0)).search(searches).count() == 0
+
+
+def test_saved_states_share_one_shuffle(spark):
+    log = events_df(spark, [(1, "post_created", {"post_id": "p", "status": "draft"}), (2, "post_status_changed_to_publish", {"post_id": "p", "status": "publish"}),
+                            (4, "post_status_changed_to_draft", {"post_id": "p", "status": "draft"}), (5, "post_created", {"post_id": "p", "status": "new"})])
+    rows_once = _row_updates("post", POST_SCHEMA, empty_posts(spark), accepted(pending_events(log, 0)), [0, 1, 3, 5])
+    states = [_state("post", POST_SCHEMA, rows_once, i) for i in range(4)]
+    assert [sorted((r.created_position, r.status) for r in s.collect()) for s in states] == [
+        [], [(1, "draft")], [(1, "publish")], [(1, "draft"), (5, "new")]]
+    assert all("Exchange" not in plan_text(s) for s in states)
