@@ -47,6 +47,15 @@ def test_updates_aggregate_partially_before_the_shuffle(spark):
     assert "hashpartitioning(post_id" in text
 
 
+def test_posts_meet_their_updates_by_key(spark):
+    """With few updates too, posts are dealt out by key and don't stay in the task that read them."""
+    t = TableSet(spark, data_dir("sf0.01"))
+    current = project_posts(t.posts, t.events, t.last_position)
+    current.collect()
+    text = plan_text(current)
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
 def test_timeline_windows_are_bucketed(spark):
     """Events are ranked inside (post, position bucket) groups, never over a whole post."""
     text = plan_text(reports.post_change_timeline(spark, data_dir("sf0.01")))
