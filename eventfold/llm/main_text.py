@@ -1,15 +1,18 @@
-"""Extract the main text of web pages from their markup and from what their hosts repeat.
+"""Extract the main text of web pages from what their hosts repeat and from their markup.
 
 A page is cut into blocks of text.  Blocks inside an ``article`` or ``main`` element
 are the page's own; blocks inside menus, footers, forms, adverts, comments and the like
-are not.  Pages without such an element leave blocks undecided, and so do blocks of the
-main content with names like "search" or "share".  For these the host's pages are compared: their token streams are laid one after another, and the suffixes
-that start with the same ``RUN`` tokens stand together in the host's suffix array.
-Where suffixes of distinct pages share such a start, the run is boilerplate, and blocks
-mostly covered by boilerplate are removed; runs unique to a page stay.
-
-Only the first ``RUN`` tokens decide whether a run is long enough, so suffixes are
-compared by a hash of these, which Spark groups instead of sorting whole suffixes.
+stand aside.  Pages without such an element leave blocks undecided, and so do blocks of
+the main content with names like "search" or "share".
+
+What surrounds the own text of a host's pages is laid out as one stream of tokens, and all its
+suffixes are sorted into the host's suffix array.  Neighbours there that start with the
+same ``RUN`` tokens and come from distinct pages are boilerplate.  Undecided blocks mostly covered
+by boilerplate are removed; runs unique to a page stay.  An article's own text is kept
+even if other pages repeat it, so its suffixes are left out.
+
+The order of suffixes that share their first ``RUN`` tokens doesn't matter, so they are
+compared up to there.  A longer repeated run shows as one such start after another.
 """
 
 from __future__ import annotations
@@ -19,10 +22,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.frames import add_columns
@@ -144,81 +146,68 @@ def _main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return [b for b in blocks if b[0] in ("own", "doubt")] or [b for b in blocks if b[0] == "open"]
 
 
-def _own_text(blocks: list[tuple[str, str]]) -> str | None:
-    """The text of a page that marks its main content, or None if its host has to decide."""
-    main = _main_blocks(blocks)
-    return "\n\n".join(t for _, t in main) if all(p == "own" for p, _ in main) else None
-
-
-def _runs(text: str) -> list[int]:
-    """Signed hash of the first RUN tokens of each suffix of a block; a short block is one run."""
-    tokens = np.array([xxhash.xxh3_64_intdigest(w) for w in text.lower().encode().split()], dtype=np.uint64)
-    width = min(RUN, len(tokens))
-    mixed = np.full(len(tokens) - width + 1, width, dtype=np.uint64)
-    for i in range(width):
-        mixed = (mixed ^ tokens[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
-    return mixed.view(np.int64).tolist()
+def _key(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """(page_id, url, text) for every page; blocks are joined by an empty line.
+    """(page_id, url, text, n_repeated) for every page; blocks are joined by an empty line.
 
     White space inside a block becomes one space and character references are decoded.
     Null and empty pages, and pages without main text, get an empty text.  Copies of a
     page do not make its text boilerplate.  Pages with a null url share one host.
+    ``n_repeated`` counts the words around a page's own text that its host repeats.
     """
-    pages = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
+    pages = (pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
+             .withColumns({"host": host, "page": F.xxhash64("html")}))
 
-    def own(batch: pa.RecordBatch) -> list:
-        return [[_own_text(blocks_of(h)) if h else "" for h in batch.column("html").to_pylist()]]
+    def kept(batch: pa.RecordBatch) -> list:
+        texts = []
+        for h, repeated in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist(), strict=True):
+            gone = set(repeated or ())
+            texts.append("\n\n".join(t for p, t in _main_blocks(blocks_of(h or "")) if p == "own" or not gone or _key(t) not in gone))
+        return [texts]
 
-    marked = add_columns(pages, "text string", own, drop=("html",)).where("text is not null")
-    return marked.union(_from_hosts(pages))
+    joined = pages.join(_repeated_on_pages(pages), ["host", "page"], "left").withColumn("n_repeated", F.coalesce("n_repeated", F.lit(0)))
+    return (add_columns(joined.drop("host", "page"), "text string", kept, drop=("html", "repeated"))
+            .select("page_id", "url", "text", "n_repeated"))
 
 
-def _from_hosts(pages: DataFrame) -> DataFrame:
-    """The pages whose markup leaves blocks undecided, without the runs that their hosts repeat."""
-    def undecided(batch: pa.RecordBatch) -> list:
-        keys, texts, runs = [], [], []
+def _repeated_on_pages(pages: DataFrame) -> DataFrame:
+    """(host, page, repeated, n_repeated): the undecided blocks to remove, and the number of repeated words."""
+    def around(batch: pa.RecordBatch) -> list:
+        contents, found = [], []
         for h in batch.column("html").to_pylist():
             blocks = blocks_of(h or "")
-            main = _main_blocks(blocks)
-            # Every page is evidence of what its host repeats outside the main content.
-            others = [t for p, t in blocks if p == "open"] if main and main[0][0] != "open" else []
-            keys.append(xxhash.xxh3_64_intdigest("\n".join([*others, *(t for _, t in main)]).encode()) >> 1)
-            texts.append([t for _, t in main] if h and _own_text(blocks) is None else None)
-            runs.append([{"block": i, "run": r} for i, (p, t) in enumerate(main) if p != "own" for r in _runs(t)]
-                        + [{"block": -1, "run": r} for t in others for r in _runs(t)])
-        return [keys, texts, runs]
+            contents.append(_key("\n".join(t for p, t in blocks if p != "aside")))
+            found.append([{"at": i, "aside": p == "aside", "block": _key(t), "text": t} for i, (p, t) in enumerate(blocks) if p != "own"])
+        return [contents, found]
 
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    made = add_columns(pages.withColumn("host", host), "content long, blocks array<string>, runs array<struct<block: int, run: long>>",
-                       undecided, drop=("html",))
-    made = stored(made.where("blocks is not null or size(runs) > 0"), "page-runs")
-    suffixes = made.select("host", "content", F.col("blocks").isNotNull().alias("open"), F.inline("runs"))
-    repeated = stored(suffixes.groupBy("host", "run").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-                      .where("low < high").select("host", "run"), "repeated-runs")
-    covered = (suffixes.where("open").distinct().join(repeated, ["host", "run"]).groupBy("host", "content")
-               .agg(F.collect_list(F.struct("block", "run")).alias("covered")))
-    open_pages = made.where("blocks is not null").select("page_id", "url", "host", "content", "blocks")
-
-    def unique(batch: pa.RecordBatch) -> list:
-        texts = []
-        for blocks, covered in zip(batch.column("blocks").to_pylist(), batch.column("covered").to_pylist(), strict=True):
-            known = {(c["block"], c["run"]) for c in covered or ()}
-            texts.append("\n\n".join(t for i, t in enumerate(blocks) if not _is_covered(i, t, known)))
-        return [texts]
+    made = add_columns(pages.select("host", "page", "html"),
+                       "content long, around array<struct<at: int, aside: boolean, block: long, text: string>>", around, drop=("html",))
+    blocks = stored(made.select("host", "page", "content", F.inline("around")), "page-blocks")
+    repeated = stored(_repeated_blocks(blocks), "repeated-blocks")
+    gone = ~F.col("aside") & (F.col("covered") > COVERED * F.col("length"))
+    return (blocks.select("host", "page", "at", "aside", "block").distinct().join(repeated, ["host", "aside", "block"])
+            .groupBy("host", "page").agg(F.collect_set(F.when(gone, F.col("block"))).alias("repeated"), F.sum("covered").alias("n_repeated")))
 
-    joined = open_pages.join(covered, ["host", "content"], "left").drop("host", "content")
-    return add_columns(joined, "text string", unique, drop=("blocks", "covered"))
 
+def _repeated_blocks(blocks: DataFrame) -> DataFrame:
+    """(host, aside, block, length, covered): blocks with runs that distinct pages share, and how many tokens these cover.
 
-def _is_covered(block: int, text: str, known: set[tuple[int, int]]) -> bool:
-    """Whether repeated runs cover most tokens of a block."""
-    runs, length = _runs(text), len(text.split())
-    marks = np.zeros(length, dtype=bool)
-    for start, run in enumerate(runs):
-        if (block, run) in known:
-            marks[start:start + RUN] = True
-    return marks.mean() > COVERED
+    Blocks that stand aside have an array of their own: a headline that a sidebar quotes is no boilerplate.
+    """
+    array = ["host", "aside"]
+    tokens = F.split(F.lower("text"), " ")
+    distinct = (blocks.groupBy(*array, "block", "text").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+                .select(*array, "block", "low", "high", tokens.alias("tokens"), F.size(tokens).alias("length")))
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("length") - (RUN - 1))))
+    suffixes = (distinct.select("*", starts.alias("start"))
+                .select(*array, "block", "length", "low", "high", "start", F.array_join(F.slice("tokens", F.col("start"), RUN), " ").alias("suffix")))
+    ordered = suffixes.repartitionByRange(*array, "suffix").sortWithinPartitions(*array, "suffix")
+    same = Window.partitionBy(*array, "suffix")
+    shared = ordered.withColumns({"first": F.min("low").over(same), "last": F.max("high").over(same)}).where("first < last")
+    after = F.lead("start").over(Window.partitionBy(*array, "block").orderBy("start"))
+    covers = F.least(F.lit(RUN), F.coalesce(after, F.col("length") + 1) - F.col("start"))
+    return shared.withColumn("covers", covers).groupBy(*array, "block", "length").agg(F.sum("covers").alias("covered"))

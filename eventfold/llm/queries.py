@@ -69,8 +69,9 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page and its length in code points."""
-    return extract_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+    """The main text of every page, its length in code points, and the words around it that the host repeats."""
+    return extract_main_text(table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_repeated")
 
 
 def _listed(spans: Column) -> Column:

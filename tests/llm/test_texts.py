@@ -157,6 +157,41 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert got[10] == f"Welcome\n\nalone\n\n{shared}" and got[11] == got[12] == f"Welcome\n\ntwice\n\n{shared}"
 
 
+def test_runs_that_hosts_repeat_equal_brute_force(spark):
+    rng = random.Random(16)
+    passages = [[f"p{i}w{j}" for j in range(14)] for i in range(4)]
+
+    def words():
+        made = rng.choices("abcdefgh", k=rng.choice([2, 9, 20]))
+        for _ in range(rng.choice([0, 1, 2])):
+            at, passage = rng.randrange(len(made)), rng.choice(passages)
+            made[at:at] = passage[rng.randrange(5):rng.randrange(9, 15)]
+        return made
+
+    # Footers are laid around articles, divisions around nothing.
+    pages = [(f"http://{rng.choice('xy')}.example/{i}", i % 2, [words() for _ in range(3)]) for i in range(60)]
+    pages += [pages[0], pages[1]]
+
+    def runs(block):
+        return [tuple(block[i:i + 8]) for i in range(max(1, len(block) - 7))]
+
+    holders = {}
+    for url, marked, blocks in pages:
+        for run in (r for b in blocks for r in runs(b)):
+            holders.setdefault((url[7], marked, run), set()).add(url)
+    want = {}
+    for i, (url, marked, blocks) in enumerate(pages):
+        covered = [len({k for s, r in enumerate(runs(b)) if len(holders[url[7], marked, r]) > 1 for k in range(s, min(s + 8, len(b)))}) for b in blocks]
+        own = [" ".join(b) for b, n in zip(blocks, covered, strict=True) if n <= len(b) / 2]
+        want[i] = (f"story {url}" if marked else "\n\n".join(own), sum(covered))
+    rows = [(i, url, (f"<article>story {url}</article>" if marked else "")
+             + "".join(f"<{tag}>{' '.join(b)}</{tag}>" for b in blocks for tag in ["footer" if marked else "div"]))
+            for i, (url, marked, blocks) in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: (r.text, r.n_repeated) for r in got} == want and len(got) == len(want)
+    assert any(n and t.startswith("story") for t, n in want.values())
+
+
 def test_personal_data_patterns(spark):
     # Made-up addresses and numbers.
     text = "é a.b@c-d.org, 10.0.0.255 or 10.0.0.256; 4111 1111 1111 1111, 4111 1111 1111 1112; +1 (555) 010-9999 @x +1 2"
