@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from eventfold.llm.token_counts import PRE_TOKENS
 
 LONG_WORD = 400
-SLOTS = 1 << 18
+SLOTS = 1 << 20
+BLOCK_BITS = 10
 COMMON_LENGTH = 40
-SAMPLE_STEP = 16
+SAMPLE_STEP = 8
 # The character of id 0, and one that sorts after those of all ids and stands for no symbol.
 FIRST, NONE = 256, "\uffff"
 MAX_IDS = 0xD800 - FIRST
@@ -71,7 +72,10 @@ class ByteBpe:
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self._place_merges(merges(self.ranks))
+        found = merges(self.ranks)
+        self._place_merges(found)
+        of_byte = [found[self.ranks[bytes([b])]] for b in range(256)]
+        self._byte_pairs = _literal(chr(FIRST + row[right]) if (right := self.ranks[bytes([b])]) in row else NONE for row in of_byte for b in range(256))
         self._bytes = "".join(chr(FIRST + self.ranks[bytes([b])]) for b in range(256))
 
     def _place_merges(self, found: dict[int, dict[int, int]]) -> None:
@@ -83,25 +87,34 @@ class ByteBpe:
                 offsets[left] = rng.randrange(spread)
             entries |= {offsets[left] + right: chr(FIRST + merged) + chr(FIRST + left) for right, merged in row.items()}
         # Both symbols of a pair are given as characters, which count from FIRST.
-        self.merges = F.struct(_literal([0] * FIRST + [x - FIRST for x in offsets], "int").alias("offsets"),
-                               _literal(entries.get(i, "") for i in range(spread + size)).alias("entries"))
-
-    def fold(self, word: Column, merges: Column) -> Column:
-        """The symbols of a word's tokens; ``merges`` is the literal map, bound by the caller."""
-        symbols = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "".join(map(chr, range(256))), self._bytes)
-        fold = _Fold(merges)
-        return F.when(F.octet_length(word) <= LONG_WORD, fold.short(word, symbols)).otherwise(fold.long(word, symbols))
-
-    def _common_words(self, docs: DataFrame, text: str) -> Column:
-        """By slot, a frequent word and its symbols."""
+        self._offsets = _literal([0] * FIRST + [x - FIRST for x in offsets], "int")
+        self._entries = _literal(entries.get(i, "") for i in range(spread + size))
+
+    def _with_merges(self, body: Callable[[_Fold], Column]) -> Column:
+        """``body`` of a fold whose literal map is stored in the plan only once."""
+        return _bind(self._offsets, lambda offsets: _bind(self._entries, lambda entries: _bind(self._byte_pairs, lambda pairs: body(
+            _Fold(offsets, entries, pairs)))))
+
+    def _fold(self, word: Column, fold: _Fold) -> Column:
+        """The ids of a word's tokens."""
+        letters = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+        symbols = F.translate(letters, "".join(map(chr, range(256))), self._bytes)
+        tokens = F.when(F.octet_length(word) <= LONG_WORD, fold.short(letters, symbols)).otherwise(fold.long(word, symbols))
+        return F.transform(F.split(tokens, ""), lambda s: F.ascii(s) - FIRST)
+
+    def _common_words(self, docs: DataFrame, text: str) -> DataFrame:
+        """One row with a frequent word of each slot and its ids, by slot; blocks of slots are put together first."""
         some = docs.select(F.col(text).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_STEP)) == 0)
         words = (some.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-                 .where((F.char_length("word") <= COMMON_LENGTH) & ~F.contains("word", F.lit("\r")))
-                 .groupBy(_slot(F.col("word")).alias("slot")).agg(F.max_by("word", F.struct("n", "word")).alias("word")))
-        held = {slot: (word, symbols) for slot, word, symbols in words.select(
-            "slot", "word", _bind(self.merges, lambda m: self.fold(F.col("word"), m))).collect()}
-        rows = [held.get(slot, ("", "")) for slot in range(SLOTS)]
-        return F.struct(_literal(word for word, _ in rows).alias("words"), _literal(symbols for _, symbols in rows).alias("symbols"))
+                 .where(F.char_length("word") <= COMMON_LENGTH).select(_slot(F.col("word")).alias("slot"), "n", "word"))
+        free = docs.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"), F.lit(0).cast("long").alias("n"), F.lit("").alias("word"))
+        held = words.union(free).groupBy("slot").agg(F.max(F.struct("n", "word"))["word"].alias("word"))
+        entry = F.struct(F.col("slot"), F.col("word"), F.when(F.col("word") != "", self._with_merges(lambda fold: self._fold(F.col("word"), fold))).alias("ids"))
+        blocks = (held.select(entry.alias("entry")).groupBy(F.shiftright("entry.slot", BLOCK_BITS).alias("block"))
+                  .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+                  .select(F.struct("block", F.col("entries.word").alias("words"), F.col("entries.ids").alias("ids")).alias("block")))
+        return (blocks.agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+                .select(F.struct(F.flatten("blocks.words").alias("words"), F.flatten("blocks.ids").alias("ids")).alias("common")))
 
     def encode(self, docs: DataFrame, text: str = "text", into: str = "ids") -> DataFrame:
         """Add the ids of each whole text's tokens; null and empty texts have none.
@@ -109,15 +122,16 @@ class ByteBpe:
         Special tokens have no meaning here: their strings are ordinary text.  A column
         named ``into`` is replaced, all others are kept.
         """
-        tables = F.struct(self.merges.alias("merges"), self._common_words(docs, text).alias("common"))
+        # The optimizer moves this column into the lookup, so that rows hold no copy of the table.
+        common = "common" + "_" * max(map(len, docs.columns))
 
-        def symbols_of(t: Column) -> Column:
-            words = F.transform(_words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.struct(w.alias("word"), _slot(w).alias("slot")))
-            known = t["common"]
-            return F.array_join(F.transform(words, lambda w: F.when(F.get(known["words"], w["slot"]) == w["word"], F.get(known["symbols"], w["slot"]))
-                                            .otherwise(self.fold(w["word"], t["merges"]))), "")
+        def ids_of(words: Column, known: Column, fold: _Fold) -> Column:
+            return F.flatten(F.transform(_words(F.coalesce(F.col(text), F.lit(""))), lambda w: F.when(F.get(words, _slot(w)) == w, F.get(known, _slot(w)))
+                                         .otherwise(self._fold(w, fold))))
 
-        return docs.withColumn(into, F.transform(F.filter(F.split(_bind(tables, symbols_of), ""), lambda s: s != ""), lambda s: F.ascii(s) - FIRST))
+        ids = _bind(F.col(common), lambda t: _bind(t["words"], lambda words: _bind(t["ids"], lambda known: self._with_merges(
+            lambda fold: ids_of(words, known, fold)))))
+        return docs.withColumn(common, self._common_words(docs, text).scalar()).withColumn(into, ids).drop(common)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a sequence of ids: the pieces of its tokens, one after another."""
@@ -132,18 +146,21 @@ class ByteBpe:
 class _Fold:
     """Merging of a word's symbols with a literal map of merges."""
 
-    def __init__(self, merges: Column):
-        self._offsets, self._entries = merges["offsets"], merges["entries"]
+    def __init__(self, offsets: Column, entries: Column, byte_pairs: Column):
+        self._offsets, self._entries, self._byte_pairs = offsets, entries, byte_pairs
 
     def _merged(self, left: Column, right: Column) -> Column:
         """The symbol that a pair merges into, or NONE."""
         entry = F.get(self._entries, F.get(self._offsets, F.ascii(left)) + F.ascii(right))
         return F.when(entry.endswith(left), F.substring(entry, 1, 1)).otherwise(NONE)
 
-    def short(self, word: Column, symbols: Column) -> Column:
-        """Merge one pair in a step.  The state has a NONE on both sides, and what each pair merges into."""
-        def begin(row: Column) -> Column:
-            return F.struct(row.alias("row"), F.array_join(F.transform(_pairs(row), self._merge_of), "").alias("merged"))
+    def short(self, letters: Column, symbols: Column) -> Column:
+        """Merge one pair in a step.  The state has a NONE on both sides, and what each pair merges into, or nothing at the end.
+
+        ``letters`` has one character per byte of the word, whose code is the byte.
+        """
+        def first(pair: Column) -> Column:
+            return F.get(self._byte_pairs, F.shiftleft(F.ascii(pair), 8) + F.ascii(F.substring(pair, 2, 1)))
 
         def merge(state: Column, at: Column, made: Column) -> Column:
             row, merged = state["row"], state["merged"]
@@ -154,10 +171,14 @@ class _Fold:
 
         def step(state: Column, _: Column) -> Column:
             best = F.array_min(F.split(state["merged"], ""))
-            return _bind(best, lambda b: F.when(b == NONE, state).otherwise(merge(state, F.position(b, state["merged"]), b)))
+            finished = F.struct(state["row"].alias("row"), F.lit("").alias("merged"))
+            after = _bind(best, lambda b: F.when(b == NONE, finished).otherwise(
+                _bind(F.position(b, state["merged"]), lambda at: merge(state, at, b))))
+            return F.when(state["merged"] == "", state).otherwise(after)
 
-        start = _bind(F.concat(F.lit(NONE), symbols, F.lit(NONE)), begin)
-        return F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step, lambda s: F.trim(s["row"], F.lit(NONE)))
+        start = F.struct(F.concat(F.lit(NONE), symbols, F.lit(NONE)).alias("row"),
+                         F.concat(F.lit(NONE), F.array_join(F.transform(_pairs(letters), first), ""), F.lit(NONE)).alias("merged"))
+        return F.aggregate(F.sequence(F.lit(2), F.char_length(letters)), start, step, lambda s: F.trim(s["row"], F.lit(NONE)))
 
     def long(self, word: Column, symbols: Column) -> Column:
         """Merge all occurrences of a pair in a step.  A finished state starts with NONE."""
@@ -188,10 +209,10 @@ def _pairs(row: Column) -> Column:
 
 
 def _slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SLOTS)).cast("int")
+    return F.hash(word).bitwiseAND(SLOTS - 1)
 
 
 def _joined(ids: Column, pieces: list[str]) -> Column:
     """The binary pieces, given in hexadecimal, that the ids stand for, in one binary value."""
     held = _literal(pieces)
-    return F.unhex(F.array_join(_bind(held, lambda h: F.transform(ids, lambda i: F.get(h, i))), ""))
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(held, i)), ""))

@@ -34,6 +34,12 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(spark):
     assert bpe.encode(docs.limit(0)).count() == 0
 
 
+def test_rows_hold_no_copy_of_the_known_words(spark):
+    bpe = ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plan = bpe.encode(spark.createDataFrame([("some words",)], "text string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" in plan and "AS common_" not in plan
+
+
 def changed(rng, word):
     at, kind, letter = rng.randrange(len(word)), rng.randrange(3), rng.choice("abetßéxq")
     return word[:at] + (letter if kind else "") + word[at + (kind < 2):]
